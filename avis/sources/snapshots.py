@@ -1,0 +1,81 @@
+"""Stored tables that are replaced atomically, one committed version at a time.
+
+A snapshot table lives in one folder::
+
+    <root>/data/<version>-<id>/   Parquet files of that version
+    <root>/_commits/<version>/    a one-row JSON commit record
+
+A new version is written to a fresh data folder first; only then is its
+commit record written. Readers take the highest committed version, so a
+job stopped before its commit leaves an unused folder behind and the table
+keeps its previous content; running the job again commits a complete new
+version. The commit record carries the job's own bookkeeping (for instance
+a high-water mark), which is therefore committed together with the data.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "version bigint, data string, meta string"
+
+
+class SnapshotTable:
+    """A table at ``root`` whose every update is one committed version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (self.spark.read.schema(COMMIT_SCHEMA)
+                    .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
+        except AnalysisException:
+            return None
+
+    def latest(self) -> dict | None:
+        """The newest commit record (``version``, ``data``, ``meta``), or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return None
+        return {"version": row[0]["version"], "data": row[0]["data"],
+                "meta": json.loads(row[0]["meta"] or "{}")}
+
+    def read(self, schema: str) -> DataFrame:
+        """The committed content, or an empty table of ``schema`` before the first commit."""
+        head = self.latest()
+        if head is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(head["data"])
+
+    def meta(self) -> dict:
+        head = self.latest()
+        return head["meta"] if head else {}
+
+    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: str | None = None) -> int:
+        """Write ``df`` as the next version and commit it with ``meta``; returns the version.
+
+        ``df`` may read the table's current version: the new version goes to
+        its own folder and never overwrites the files being read.
+        """
+        head = self.latest()
+        version = 0 if head is None else head["version"] + 1
+        data = f"{self.root}/data/{version:010d}-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(data)
+        record = self.spark.createDataFrame(
+            [(version, data, json.dumps(meta or {}, sort_keys=True))], COMMIT_SCHEMA)
+        # Two jobs committing the same version collide here; one of them fails.
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
+        return version
