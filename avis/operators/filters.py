@@ -22,25 +22,27 @@ def present(date_col: str = "date_ms", text_col: str = "text") -> Column:
 
 
 def in_window(lo: int | Column, hi: int | Column, date_col: str = "date_ms") -> Column:
-    """``lo <= date <= hi`` as numbers; a null date is outside."""
+    """``lo <= date <= hi`` as numbers; a null date is outside (the predicate is null).
+
+    Plain comparisons on the stored column, so the range reaches the Parquet
+    scan as pushed filters (row groups outside it are skipped).
+    """
     d = F.col(date_col)
-    return F.coalesce((d >= lo) & (d <= hi), F.lit(False))
+    return (d >= lo) & (d <= hi)
 
 
 def matches_keyword(keyword: str | Column, text_col: str = "text") -> Column:
     """Text contains a match of ``keyword`` anywhere, case-sensitively.
 
-    The keyword is a regular expression searched across line ends. A keyword
-    without metacharacters is compared as a plain substring, which needs no
+    The keyword is a regular expression searched across line ends; a null
+    text gives a null (not kept) predicate. A keyword without metacharacters is compared as a plain substring, which needs no
     regex engine and is pushed to the scan; a pattern is searched with
     ``(?s)`` (dot matches line ends) and no leading or trailing ``.*``.
     """
     t = F.col(text_col)
     if isinstance(keyword, str):
-        hit = t.contains(keyword) if not REGEX_META.search(keyword) else t.rlike("(?s)" + keyword)
-    else:
-        hit = t.rlike(F.concat(F.lit("(?s)"), keyword))
-    return F.coalesce(hit, F.lit(False))
+        return t.contains(keyword) if not REGEX_META.search(keyword) else t.rlike("(?s)" + keyword)
+    return t.rlike(F.concat(F.lit("(?s)"), keyword))
 
 
 def filter_present(df: DataFrame, date_col: str = "date_ms", text_col: str = "text") -> DataFrame:

@@ -18,7 +18,10 @@ A comment's score is the sum, over its opinion words, of
   emoticon entry; each adds or subtracts 2.
 
 Tokens are exploded in place (a narrow operation) and matched against the
-small lexicon with a broadcast hash join whose size is checked first. The
+small lexicon with a broadcast hash join. A job stores its lexicon once in
+the checkpoint folder and counts it once (:func:`prepare_lexicon`); every
+table derived from it (emoticons, words, term roles) is a filter or a
+grouping of it, so that one count bounds them all. The
 context windows are partitioned by ``(row_key, clause)``, which input
 hash-partitioned by ``row_key`` (the newest-version step) already
 satisfies, so scoring adds no shuffle of the token stream: only the few
@@ -33,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avis.functions.columns import is_french, orientation
+from avis.session import shared_dir
 from avis.sources.lexicon import DICTIONARY_LANG
 
 # A clause ends at any run of these characters.
@@ -56,6 +60,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> Da
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+class Lexicon:
+    """A lexicon stored once for a job, with its size checked once.
+
+    ``small`` tells whether it (and so every filter or grouping of it) is
+    few enough rows to be broadcast to every task.
+    """
+
+    def __init__(self, table: DataFrame, small: bool):
+        self.table = table
+        self.small = small
+
+    def side(self, df: DataFrame) -> DataFrame:
+        """``df`` (derived from this lexicon) as a join side: broadcast when the lexicon is small."""
+        return F.broadcast(df) if self.small else df
+
+
+def prepare_lexicon(lexicon: DataFrame | Lexicon, max_rows: int = MAX_BROADCAST_TERMS) -> Lexicon:
+    """Store the lexicon in the checkpoint folder and check its size, once per job."""
+    if isinstance(lexicon, Lexicon):
+        return lexicon
+    shared_dir(lexicon.sparkSession)
+    table = lexicon.checkpoint()
+    return Lexicon(table, table.count() <= max_rows)
+
+
+def lexicon_table(lexicon: DataFrame | Lexicon) -> DataFrame:
+    return lexicon.table if isinstance(lexicon, Lexicon) else lexicon
+
+
 def clause_tokens(text: Column) -> Column:
     """``array<array<string>>``: the tokens of each clause holding any."""
     clauses = F.split(F.lower(text), CLAUSE_BREAKS)
@@ -71,20 +104,22 @@ def tokenize(comments: DataFrame) -> DataFrame:
                             F.posexplode("tokens").alias("pos", "token"))
 
 
-def emoticon_entries(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("kind") == "emoticon").select("term", "polarity")
+def emoticon_entries(lexicon: DataFrame | Lexicon) -> DataFrame:
+    return lexicon_table(lexicon).where(F.col("kind") == "emoticon").select("term", "polarity")
 
 
-def emoticon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def emoticon_hits(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     """``row_key, term, polarity``: one row per piece equal to an emoticon."""
     pieces = comments.select("row_key",
                              F.explode(F.split(F.col("text"), PIECE_BREAKS)).alias("piece"))
-    emo = broadcast_if_small(emoticon_entries(lexicon))
+    lex = prepare_lexicon(lexicon)
+    emo = lex.side(emoticon_entries(lex))
     return pieces.join(emo, pieces["piece"] == emo["term"]).select("row_key", "term", "polarity")
 
 
-def score_emoticons(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def score_emoticons(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     """``row_key, positive, negative, emoticon_score`` for every comment."""
+    lexicon = prepare_lexicon(lexicon)
     per_comment = (emoticon_hits(comments, lexicon).groupBy("row_key")
                    .agg(F.count_if(F.col("polarity") > 0).alias("positive"),
                         F.count_if(F.col("polarity") < 0).alias("negative")))
@@ -96,10 +131,11 @@ def score_emoticons(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
                              (F.lit(2) * (F.col("positive") - F.col("negative"))).cast("int"))
 
 
-def term_roles(lexicon: DataFrame, lang: str = DICTIONARY_LANG,
+def term_roles(lexicon: DataFrame | Lexicon, lang: str = DICTIONARY_LANG,
                trailing: str = TRAILING_INTENSIFIER,
                weak: tuple[str, ...] = WEAK_NEGATORS) -> DataFrame:
     """One row per word-level term with its polarity and modifier/negator flags."""
+    lexicon = lexicon_table(lexicon)
     spark = lexicon.sparkSession
     words = lexicon.where((F.col("lang") == lang) & (F.col("kind") != "emoticon"))
     trailing_row = spark.createDataFrame([(lang, trailing, "trailing", None)],
@@ -115,21 +151,22 @@ def term_roles(lexicon: DataFrame, lang: str = DICTIONARY_LANG,
             .withColumn("weak", F.col("term").isin(*weak)))
 
 
-def word_entries(lexicon: DataFrame, lang: str = DICTIONARY_LANG) -> DataFrame:
-    return (lexicon.where((F.col("lang") == lang) & (F.col("kind") == "word"))
+def word_entries(lexicon: DataFrame | Lexicon, lang: str = DICTIONARY_LANG) -> DataFrame:
+    return (lexicon_table(lexicon).where((F.col("lang") == lang) & (F.col("kind") == "word"))
             .select("term", "polarity"))
 
 
-def match_polarity(comments: DataFrame, lexicon: DataFrame,
+def match_polarity(comments: DataFrame, lexicon: DataFrame | Lexicon,
                    lang: str = DICTIONARY_LANG) -> DataFrame:
     """``row_key, clause, pos, token, polarity``: every opinion-word occurrence."""
     toks = tokenize(comments)
-    words = broadcast_if_small(word_entries(lexicon, lang))
+    lex = prepare_lexicon(lexicon)
+    words = lex.side(word_entries(lex, lang))
     return (toks.join(words, toks["token"] == words["term"])
             .select("row_key", "clause", "pos", "token", "polarity"))
 
 
-def opinion_contexts(comments: DataFrame, lexicon: DataFrame,
+def opinion_contexts(comments: DataFrame, lexicon: DataFrame | Lexicon,
                      lang: str = DICTIONARY_LANG,
                      trailing: str = TRAILING_INTENSIFIER,
                      weak: tuple[str, ...] = WEAK_NEGATORS) -> DataFrame:
@@ -141,7 +178,8 @@ def opinion_contexts(comments: DataFrame, lexicon: DataFrame,
     context windows are range frames over ``pos``.
     """
     toks = tokenize(comments)
-    roles = broadcast_if_small(term_roles(lexicon, lang, trailing, weak))
+    lex = prepare_lexicon(lexicon)
+    roles = lex.side(term_roles(lex, lang, trailing, weak))
     special = toks.join(roles, toks["token"] == roles["term"]).drop("term")
 
     w = Window.partitionBy("row_key", "clause").orderBy("pos")
@@ -163,21 +201,22 @@ def opinion_contexts(comments: DataFrame, lexicon: DataFrame,
                     "diminished", weight.alias("weight"), "negated"))
 
 
-def weight_intensifiers(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def weight_intensifiers(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     return opinion_contexts(comments, lexicon).select("row_key", "clause", "pos", "intensified")
 
 
-def weight_diminishers(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def weight_diminishers(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     return opinion_contexts(comments, lexicon).select("row_key", "clause", "pos",
                                                       "diminished", "weight")
 
 
-def mark_negation(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def mark_negation(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     return opinion_contexts(comments, lexicon).select("row_key", "clause", "pos", "negated")
 
 
-def score_parts(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def score_parts(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     """``row_key, score`` for comments with at least one word or emoticon hit."""
+    lexicon = prepare_lexicon(lexicon)
     ctx = opinion_contexts(comments, lexicon)
     words = ctx.select("row_key", (F.col("polarity") * F.col("weight")
                                    * F.when(F.col("negated"), F.lit(-1)).otherwise(F.lit(1))
@@ -187,7 +226,7 @@ def score_parts(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
             .agg(F.sum("v").cast("int").alias("score")))
 
 
-def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def score_comments(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
     """``row_key, score``: the lexicon score of every comment (0 without hits)."""
     parts = score_parts(comments, lexicon)
     return (comments.select("row_key").join(parts, "row_key", "left")
@@ -199,8 +238,9 @@ def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def lexicon_scorer(lexicon: DataFrame) -> Scorer:
-    return lambda comments: score_parts(comments, lexicon)
+def lexicon_scorer(lexicon: DataFrame | Lexicon) -> Scorer:
+    lex = prepare_lexicon(lexicon)
+    return lambda comments: score_parts(comments, lex)
 
 
 def score_by_language(comments: DataFrame, scorer: Scorer, code: str = DICTIONARY_LANG) -> DataFrame:

@@ -26,6 +26,7 @@ from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_T
 from avis.session import job_dir, run_dir, shared_dir
 from avis.sources import cells as cell_store
 from avis.sources import export as text_export
+from avis.operators.scoring import prepare_lexicon
 from avis.sources.lexicon import read_lexicon
 from avis.sources.snapshots import SnapshotTable
 from avis.sources.tables import COMMENT_COLUMNS, newest_versions, read_table
@@ -226,7 +227,7 @@ def incremental_opinion_report(spark: SparkSession, tables_dir: str, out: str |
     """
     root = out or run_dir(spark, "incremental_opinion_report")
     rows = feed(spark, tables_dir)
-    lexicon = read_lexicon(spark, tables_dir)
+    lexicon = prepare_lexicon(read_lexicon(spark, tables_dir))
     cuts = rows.approxQuantile("version", [i / runs for i in range(1, runs)], 0.01) if runs > 1 else []
     for cut in [int(c) for c in cuts] + [None]:
         incremental_run(spark, rows, lexicon, root, upto=cut)

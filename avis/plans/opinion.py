@@ -17,7 +17,7 @@ from avis.operators.filters import (filter_date_range, filter_keyword, filter_pr
                                     select_comments, selection)
 from avis.operators.sinks import read_counts, read_lines, write_counts
 from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_TZ, window_bounds
-from avis.session import job_dir
+from avis.session import job_dir, shared_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_versions, newest_where, read_comments, read_table
 
@@ -31,7 +31,14 @@ def feed(spark: SparkSession, tables_dir: str, columns=SCORING_COLUMNS) -> DataF
 
 
 def labelled(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Comments with ``score`` (French gate, lexicon scorer) and ``orientation``."""
+    """Comments with ``score`` (French gate, lexicon scorer) and ``orientation``.
+
+    The comments are read three times (all rows, the French rows' words and
+    their emoticons), so they are stored once in the checkpoint folder
+    first: the feed is scanned, and its newest versions found, only once.
+    """
+    shared_dir(comments.sparkSession)
+    comments = comments.checkpoint()
     scored = scoring.score_by_language(comments, scoring.lexicon_scorer(lexicon))
     return scoring.label_orientation(scored)
 
@@ -105,7 +112,7 @@ def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lexicon_and_texts(spark: SparkSession, tables_dir: str):
-    return comments(spark, tables_dir, ("text",)), read_lexicon(spark, tables_dir)
+    return comments(spark, tables_dir, ("text",)), scoring.prepare_lexicon(read_lexicon(spark, tables_dir))
 
 
 def score_emoticons_job(spark: SparkSession, tables_dir: str) -> DataFrame:

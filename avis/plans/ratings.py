@@ -149,6 +149,7 @@ def lexicon_features(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     without hits have zeros. The work is the scorer's: token explode,
     broadcast lexicon join and per-comment aggregation.
     """
+    lexicon = scoring.prepare_lexicon(lexicon)
     ctx = scoring.opinion_contexts(comments, lexicon)
     signed = F.col("polarity") * F.col("weight") * F.when(F.col("negated"), F.lit(-1)).otherwise(F.lit(1))
     words = ctx.groupBy("row_key").agg(
@@ -249,7 +250,8 @@ def score_with_model(spark: SparkSession, tables_dir: str, model: str | None = N
     if path is None:
         path = model_path(spark)
         train_orientation_classifier(spark, tables_dir, path).count()
-    scorer = model_scorer(PipelineModel.load(path), read_lexicon(spark, tables_dir))
+    scorer = model_scorer(PipelineModel.load(path),
+                          scoring.prepare_lexicon(read_lexicon(spark, tables_dir)))
     lo, hi = window_bounds(start, end, tz)
     selected = newest_where(feed(spark, tables_dir), selection(lo, hi, keyword))
     lab = scoring.label_orientation(scoring.score_by_language(selected, scorer))

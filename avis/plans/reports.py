@@ -140,7 +140,7 @@ def top_opinion_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
 
 def emoticon_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lexicon emoticon (used or not): occurrences and comments using it."""
-    lexicon = read_lexicon(spark, tables_dir)
+    lexicon = scoring.prepare_lexicon(read_lexicon(spark, tables_dir))
     texts = read_comments(spark, tables_dir, ("text",))
     per_comment = scoring.emoticon_hits(texts, lexicon).groupBy("row_key", "term").agg(
         F.count(F.lit(1)).alias("uses"))
@@ -197,7 +197,7 @@ def edit_opinion_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max_by(F.struct("text", "lang"), "version").alias("last"),
                  F.min("version").alias("v_first"), F.max("version").alias("v_last"))
             .where(F.col("v_first") < F.col("v_last")))
-    lexicon = read_lexicon(spark, tables_dir)
+    lexicon = scoring.prepare_lexicon(read_lexicon(spark, tables_dir))
     first = labelled(ends.select("row_key", "first.*"), lexicon) \
         .select("row_key", F.col("orientation").alias("first_orientation"))
     last = labelled(ends.select("row_key", "last.*"), lexicon) \

@@ -97,7 +97,7 @@ FROM labelled GROUP BY orientation"""
 
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH per_key AS (
-  SELECT row_key, arg_max(date_ms, version) AS date_ms, min(version) AS arrival
+  SELECT row_key, arg_max({{'d': date_ms}}, version).d AS date_ms, min(version) AS arrival
   FROM blog_comments GROUP BY row_key
 )
 SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS comments,
@@ -108,12 +108,12 @@ FROM per_key WHERE date_ms IS NOT NULL GROUP BY 1"""
 # Both ends of every edited key, scored separately.
 _EDIT_ENDS = """
 ends AS (
-  SELECT row_key, arg_min(text, version) AS first_text, arg_min(lang, version) AS first_lang,
-         arg_max(text, version) AS last_text, arg_max(lang, version) AS last_lang
+  SELECT row_key, arg_min({'text': text, 'lang': lang}, version) AS first_row,
+         arg_max({'text': text, 'lang': lang}, version) AS last_row
   FROM blog_comments GROUP BY row_key HAVING min(version) < max(version)
 ),
-firsts AS (SELECT row_key, first_text AS text, first_lang AS lang FROM ends),
-lasts AS (SELECT row_key, last_text AS text, last_lang AS lang FROM ends)"""
+firsts AS (SELECT row_key, first_row.text AS text, first_row.lang AS lang FROM ends),
+lasts AS (SELECT row_key, last_row.text AS text, last_row.lang AS lang FROM ends)"""
 
 def _scored_cte(prefix: str, src: str) -> str:
     """The scoring CTEs with every name prefixed, so two can share a statement."""

@@ -16,6 +16,7 @@ from avis.operators.counts import count_orientations
 from avis.operators.filters import in_window, matches_keyword
 from avis.operators.sinks import write_counts_per_key
 from avis.plans.opinion import feed, labelled
+from avis.operators.scoring import prepare_lexicon
 from avis.session import job_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_where, read_table
@@ -23,8 +24,6 @@ from avis.sources.tables import newest_where, read_table
 # Requests matched against the feed in one pass; more requests are run in
 # several passes of this many, so generated code stays small.
 REQUESTS_PER_PASS = 200
-# The most requests a batch accepts at all (they are planned on the driver).
-MAX_REQUESTS = 100_000
 
 
 def with_epoch_millis(requests: DataFrame) -> DataFrame:
@@ -89,18 +88,20 @@ def batch_opinion_reports(spark: SparkSession, tables_dir: str, out: str | None
     Rejected requests (with their reason) go to ``<out>/rejected``; each
     accepted request gets its own counts file in ``<out>/counts/report_id=<id>``.
     Returns ``report_id, orientation, n`` for the accepted requests.
+
+    Requests are a control table of report parameters: the accepted ones
+    are brought to the driver to build one literal predicate each, and the
+    feed is read once per :data:`REQUESTS_PER_PASS` requests.
     """
     root = out or job_dir(spark, "batch_opinion_reports")
     checked = checked_requests(read_table(spark, tables_dir, "report_requests"))
-    n = checked.count()
-    if n > MAX_REQUESTS:
-        raise ValueError(f"{n} requests exceed the limit of {MAX_REQUESTS} per batch")
     checked.where(F.col("reason").isNotNull()).select("report_id", "reason") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/rejected")
     accepted = (checked.where(F.col("reason").isNull())
                 .select("report_id", "keyword", "start_ms", "end_ms")
                 .orderBy("report_id").collect())
-    counts = request_counts(feed(spark, tables_dir), read_lexicon(spark, tables_dir), accepted)
+    lexicon = prepare_lexicon(read_lexicon(spark, tables_dir))
+    counts = request_counts(feed(spark, tables_dir), lexicon, accepted)
     write_counts_per_key(counts, f"{root}/counts", "report_id")
     parts = F.split(F.col("value"), "\t")
     return (spark.read.text(f"{root}/counts")

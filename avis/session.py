@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 # Spark settings the jobs are written for: adaptive execution re-plans
 # joins and shuffles at run time, splits skewed partitions and coalesces
-# small ones; the session zone is pinned so timestamps print the same
-# everywhere (the jobs themselves never depend on it).
+# small ones; checkpoint files are removed once no DataFrame uses them; the
+# session zone is pinned so timestamps print the same everywhere (the jobs
+# themselves never depend on it).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -48,7 +48,9 @@ def newest_where(rows: DataFrame, predicate: Column, key: str = "row_key",
     shuffle; the full table contributes just ``(key, version)`` pairs.
     """
     latest = rows.groupBy(key).agg(F.max(version).alias("_latest"))
-    hits = rows.where(predicate).dropDuplicates([key, version])
+    # Rows equal in key and version are copies, so whole-row distinct removes
+    # them; it is a hash aggregation on the row, combined map-side.
+    hits = rows.where(predicate).distinct()
     # version >= latest holds only for the newest version of a key.
     joined = hits.join(latest, on=key, how="inner").where(F.col(version) >= F.col("_latest"))
     return joined.drop("_latest")
