@@ -25,13 +25,15 @@ def read_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_export_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """An all-text CSV export with a header; values may span lines.
 
-    Leading and trailing white space inside values is kept, and an empty
-    field stays an empty string. Multi-line files cannot be split, so each
-    file is read by one task; a large export should come as many files.
+    Leading and trailing white space inside values is kept. An empty field
+    is null unless ``nullValue`` names another marker for nulls (such as
+    ``\\N``), in which case empty fields stay empty strings. Multi-line files
+    cannot be split, so each file is read by one task; a large export should
+    come as many files.
     """
     opts = {"header": "true", "multiLine": "true", "escape": '"',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "emptyValue": "", "mode": "PERMISSIVE"}
+            "mode": "PERMISSIVE"}
     opts.update(options)
     return spark.read.schema(EXPORT_CSV_SCHEMA).options(**opts).csv(path)
 
