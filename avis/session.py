@@ -45,8 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir``. Where the session has
-    none (a local run), a fresh folder is made and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works as well.
+    none and runs in local mode, a fresh local folder is made and registered
+    as the checkpoint folder, so ``DataFrame.checkpoint()`` works as well; a
+    cluster session without one is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -54,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="avis-")
     sc.setCheckpointDir(local)
     return local
