@@ -22,10 +22,10 @@ small lexicon with a broadcast hash join. A job caches its lexicon and
 counts it once (:func:`prepare_lexicon`); every
 table derived from it (emoticons, words, term roles) is a filter or a
 grouping of it, so that one count bounds them all. The
-context windows are partitioned by ``(row_key, clause)``, which input
-hash-partitioned by ``row_key`` (the newest-version step) already
-satisfies, so scoring adds no shuffle of the token stream: only the few
-matched tokens, already aggregated per comment, ever move.
+context windows are partitioned by ``(row_key, clause)`` and see only the
+tokens that are lexicon terms, so at most those few tokens are shuffled
+(none when the comments arrive hash-partitioned by ``row_key``, as the
+newest-version step leaves them); the full token stream never moves.
 """
 
 from __future__ import annotations

@@ -92,7 +92,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, blocked: DataFrame,
                  .select(F.col("word").alias("term"), F.signum("balance").cast("int").alias("polarity"),
                          F.lit(rnd).alias("round"), F.col("support").cast("long").alias("support"),
                          "agreement")).checkpoint()
-        if fresh.limit(1).count() == 0:
+        if fresh.isEmpty():
             break
         labels = labels.unionByName(fresh).checkpoint()
     return labels

@@ -91,7 +91,7 @@ def subtree_totals(links: DataFrame, own: DataFrame, measures: list[str]) -> Dat
     state = _cut(links.join(own, "row_key").select(
         "row_key", F.col("parent").alias("up"), *measures))
     rounds = 0
-    while state.where(F.col("up").isNotNull()).limit(1).count() > 0:
+    while not state.where(F.col("up").isNotNull()).isEmpty():
         rounds += 1
         if rounds > MAX_ROUNDS:
             raise RuntimeError("subtree sums did not converge")

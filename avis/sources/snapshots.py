@@ -44,11 +44,12 @@ class SnapshotTable:
         commits = self._commits()
         if commits is None:
             return None
-        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
+        head = commits.select(
+            F.max_by(F.struct("version", "data", "meta"), "version").alias("head")).first()["head"]
+        if head is None:
             return None
-        return {"version": row[0]["version"], "data": row[0]["data"],
-                "meta": json.loads(row[0]["meta"] or "{}")}
+        return {"version": head["version"], "data": head["data"],
+                "meta": json.loads(head["meta"] or "{}")}
 
     def read(self, schema: str) -> DataFrame:
         """The committed content, or an empty table of ``schema`` before the first commit."""

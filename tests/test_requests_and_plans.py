@@ -62,6 +62,6 @@ def test_selection_reaches_the_scan(spark, sf0001):
 
 def test_lexicon_scorer_stays_in_the_jvm(spark, sf0001):
     lexicon = scoring.prepare_lexicon(read_lexicon(spark, sf0001))
-    plan = _plan(labelled(feed(spark, sf0001).limit(50), lexicon))
+    plan = _plan(labelled(feed(spark, sf0001), lexicon))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
