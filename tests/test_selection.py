@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from avis.operators import scoring
 from avis.operators.counts import count_orientations, merge_counts, sort_counts
 from avis.operators.filters import matches_keyword, select_comments
 from avis.operators.sinks import read_counts, write_counts
-from avis.plans.opinion import plus_minus_score
+from avis.plans.opinion import apply_scorer_job, plus_minus_score
 from avis.plans.params import window_bounds
 from helpers import comments
 
@@ -93,3 +95,14 @@ def test_keyword_pattern_forms(spark):
     assert {r.row_key for r in df.where(matches_keyword("RUE")).collect()} == {"a"}
     assert {r.row_key for r in df.where(matches_keyword("R.U")).collect()} == {"b"}
     assert {r.row_key for r in df.where(matches_keyword("b.c")).collect()} == {"c"}
+
+
+def test_apply_scorer_accepts_a_vectorized_udf(spark, sf0001):
+    @pandas_udf("int")
+    def plus_minus_batch(text: pd.Series, lang: pd.Series) -> pd.Series:
+        t = text.fillna("")
+        return (t.str.count(r"\+") - t.str.count("-")).astype("int32")
+
+    expr = {r.row_key: r.score for r in apply_scorer_job(spark, sf0001).collect()}
+    udf = {r.row_key: r.score for r in apply_scorer_job(spark, sf0001, plus_minus_batch).collect()}
+    assert udf == expr and len(expr) > 0
