@@ -31,6 +31,18 @@ def read_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "comment_cells")
 
 
+def load_cells(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
+    """A cell export in any Spark source format, with the cell schema.
+
+    Self-describing formats (Parquet, ORC) are read as stored; others (JSON,
+    CSV with base64 values, ...) are read with the declared schema.
+    """
+    reader = spark.read.format(format).options(**options)
+    if format not in ("parquet", "orc"):
+        reader = reader.schema(CELLS_SCHEMA)
+    return reader.load(path).select("row_key", "family", "qualifier", "version", "value")
+
+
 def scan_comments(cells: DataFrame, family: str = COMMENT_FAMILY) -> DataFrame:
     """Cells of one column family, exactly as stored (copies included).
 
@@ -82,7 +94,8 @@ def bad_cells(cells: DataFrame, family: str = COMMENT_FAMILY) -> DataFrame:
     Every version is checked, not only the newest: a ``Date`` value that is
     not an optional minus and ASCII digits fitting 64 bits is a
     ``bad date``; a ``Text`` or ``Lang`` value that is not well-formed
-    UTF-8 is ``bad utf8``.
+    UTF-8 is ``bad utf8``. Cells equal in key, qualifier and version are
+    copies, so a whole-row distinct (a hash aggregation) gives each once.
     """
     value = F.col("value")
     qualifier = F.col("qualifier")
@@ -93,4 +106,4 @@ def bad_cells(cells: DataFrame, family: str = COMMENT_FAMILY) -> DataFrame:
     return (scan_comments(cells, family)
             .select("row_key", "qualifier", "version", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["row_key", "qualifier", "version"]))
+            .distinct())

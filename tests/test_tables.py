@@ -136,3 +136,12 @@ def test_export_csv_round_trip(spark, scratch):
      .option("nullValue", "\\N").csv(path))
     back = text_export.read_export_csv(spark, path, nullValue="\\N")
     assert normalized(spark_rows(back)) == normalized(EXPORT)
+
+
+def test_cells_from_other_formats(spark, scratch):
+    cells = spark.createDataFrame(CELLS, cell_store.CELLS_SCHEMA)
+    for fmt in ("orc", "json"):
+        path = os.path.join(scratch, f"cells_{fmt}")
+        cells.write.format(fmt).save(path)
+        back = cell_store.load_cells(spark, path, fmt)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
