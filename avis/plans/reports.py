@@ -90,6 +90,24 @@ def keyword_opinion_matrix(spark: SparkSession, tables_dir: str,
     return count_orientations(hits, "keyword")
 
 
+def keyword_daily_opinion(spark: SparkSession, tables_dir: str,
+                          keywords=TOPIC_KEYWORDS) -> DataFrame:
+    """``keyword, day, positive, negative, neutral, net``: a daily opinion line per topic.
+
+    Each dated comment counts once for every topic keyword its text contains
+    (a case-sensitive literal substring), on its UTC posting day; the
+    grouping key (keyword, day) is small and partial counts are combined
+    map-side, so a busy day or topic never lands in one task.
+    """
+    lab = labelled_comments(spark, tables_dir).where(F.col("date_ms").isNotNull())
+    kws = F.array(*[F.lit(k) for k in keywords])
+    hits = lab.select(utc_day("date_ms").alias("day"), "orientation",
+                      F.explode(F.filter(kws, lambda k: F.col("text").contains(k))).alias("keyword"))
+    return (_count_labels(hits, "keyword", "day")
+            .select("keyword", "day", "positive", "negative", "neutral",
+                    (F.col("positive") - F.col("negative")).alias("net")))
+
+
 def rolling_net_opinion(spark: SparkSession, tables_dir: str, days: int = 7,
                         start: date = CAMPAIGN_START, end: date = CAMPAIGN_END) -> DataFrame:
     """``day, positive, negative, net`` over a trailing window, for every calendar day.

@@ -39,6 +39,17 @@ SELECT CAST(row_number() OVER (ORDER BY negative DESC, thread_id) AS INTEGER) AS
        thread_id, negative, total
 FROM per_thread WHERE negative > 0 ORDER BY negative DESC, thread_id LIMIT 10"""
 
+KEYWORD_DAILY_OPINION_SQL = "WITH " + LABELLED_COMMENTS_CTE + f""",
+kw AS (SELECT unnest(['débat', 'impôt', 'école', 'retraite', 'transport', 'santé', 'emploi', 'logement']) AS keyword)
+SELECT keyword, {_DAY} AS day,
+       CAST(count(*) FILTER (WHERE orientation = 'positive') AS BIGINT) AS positive,
+       CAST(count(*) FILTER (WHERE orientation = 'negative') AS BIGINT) AS negative,
+       CAST(count(*) FILTER (WHERE orientation = 'neutral') AS BIGINT) AS neutral,
+       CAST(count(*) FILTER (WHERE orientation = 'positive') - count(*) FILTER (WHERE orientation = 'negative')
+            AS BIGINT) AS net
+FROM labelled JOIN kw ON contains(labelled.text, kw.keyword)
+WHERE date_ms IS NOT NULL GROUP BY ALL"""
+
 KEYWORD_OPINION_MATRIX_SQL = "WITH " + LABELLED_COMMENTS_CTE + """,
 kw AS (SELECT unnest(['débat', 'impôt', 'école', 'retraite', 'transport', 'santé', 'emploi', 'logement']) AS keyword)
 SELECT keyword, orientation, CAST(count(*) AS BIGINT) AS n

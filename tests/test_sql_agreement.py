@@ -47,6 +47,7 @@ CASES = {
     "top_negative_threads": (reports.top_negative_threads, reports_sql.TOP_NEGATIVE_THREADS_SQL),
     "keyword_opinion_matrix": (reports.keyword_opinion_matrix, reports_sql.KEYWORD_OPINION_MATRIX_SQL),
     "rolling_net_opinion": (reports.rolling_net_opinion, reports_sql.ROLLING_NET_OPINION_SQL),
+    "keyword_daily_opinion": (reports.keyword_daily_opinion, reports_sql.KEYWORD_DAILY_OPINION_SQL),
     "author_opinion_profile": (reports.author_opinion_profile, reports_sql.AUTHOR_OPINION_PROFILE_SQL),
     "top_opinion_terms": (reports.top_opinion_terms, reports_sql.TOP_OPINION_TERMS_SQL),
     "emoticon_usage": (reports.emoticon_usage, reports_sql.EMOTICON_USAGE_SQL),
