@@ -88,7 +88,7 @@ def opinion_report_from_cells(spark: SparkSession, tables_dir: str, out: str | N
     """The opinion report over the cell export's comments (newest cell per qualifier)."""
     comments = cell_store.comments_from_cells(cell_store.read_cells(spark, tables_dir))
     return _report(spark, comments, read_lexicon(spark, tables_dir),
-                   out or job_dir(spark, "opinion_report_from_cells"), start, end, tz, keyword)
+                   out or run_dir(spark, "opinion_report_from_cells"), start, end, tz, keyword)
 
 
 # --- the text export -------------------------------------------------------
@@ -126,7 +126,7 @@ def opinion_report_from_export(spark: SparkSession, tables_dir: str, out: str |
     The validation result is stored (comments and quarantine tables) and the
     report reads the stored comments table.
     """
-    root = out or job_dir(spark, "opinion_report_from_export")
+    root = out or run_dir(spark, "opinion_report_from_export")
     load_comments_from_export(spark, tables_dir, f"{root}/tables")
     comments = SnapshotTable(spark, f"{root}/tables/comments").read(EXPORT_ROWS_SCHEMA)
     return _report(spark, comments.select("row_key", "date_ms", "text", "lang"),
@@ -246,7 +246,7 @@ def scored_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_scored_comments_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Replace the scored-comments table at ``out`` (partitioned by day) and read it back."""
-    path = out or job_dir(spark, "scored_comments")
+    path = out or run_dir(spark, "scored_comments")
     write_scored_comments(scored_comments(spark, tables_dir), path)
     return (spark.read.parquet(path)
             .select("row_key", "date_ms", "text", "lang", "score", "orientation",

@@ -17,7 +17,7 @@ from avis.operators.filters import (filter_date_range, filter_keyword, filter_pr
                                     select_comments, selection)
 from avis.operators.sinks import read_counts, read_lines, write_counts
 from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_TZ, window_bounds
-from avis.session import job_dir, shared_dir
+from avis.session import run_dir, shared_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_versions, newest_where, read_comments, read_table
 
@@ -65,12 +65,13 @@ def opinion_report(spark: SparkSession, tables_dir: str, out: str | None = None,
     ``[start, end]`` (local times in ``tz``, both inclusive) whose text
     matches ``keyword`` are selected; French ones are scored with the
     lexicon, others count as neutral. The counts file at ``out`` is replaced
-    and the counts are returned as read back from it.
+    (without ``out``, it goes to a fresh folder under the shared folder) and
+    the counts are returned as read back from it.
     """
     lo, hi = window_bounds(start, end, tz)
     counts = selected_counts(feed(spark, tables_dir), read_lexicon(spark, tables_dir),
                              lo, hi, keyword)
-    path = out or job_dir(spark, "opinion_report")
+    path = out or run_dir(spark, "opinion_report")
     write_counts(counts, path)
     return read_counts(spark, path)
 
@@ -180,7 +181,7 @@ def sort_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_counts_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Counts of all comments written as a counts file; returns its lines."""
-    path = out or job_dir(spark, "write_counts")
+    path = out or run_dir(spark, "write_counts")
     write_counts(count_orientations(labelled_comments(spark, tables_dir)), path)
     return read_lines(spark, path)
 

@@ -28,7 +28,7 @@ from avis.operators.filters import selection
 from avis.operators.sinks import read_counts, write_counts
 from avis.plans.opinion import feed, labelled
 from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_TZ, window_bounds
-from avis.session import job_dir
+from avis.session import job_dir, run_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_versions, newest_where, read_table
 
@@ -255,6 +255,6 @@ def score_with_model(spark: SparkSession, tables_dir: str, model: str | None = N
     lo, hi = window_bounds(start, end, tz)
     selected = newest_where(feed(spark, tables_dir), selection(lo, hi, keyword))
     lab = scoring.label_orientation(scoring.score_by_language(selected, scorer))
-    dest = out or job_dir(spark, "score_with_model")
+    dest = out or run_dir(spark, "score_with_model")
     write_counts(count_orientations(lab), f"{dest}/counts")
     return read_counts(spark, f"{dest}/counts")

@@ -17,7 +17,7 @@ from avis.operators.filters import in_window, matches_keyword
 from avis.operators.sinks import write_counts_per_key
 from avis.plans.opinion import feed, labelled
 from avis.operators.scoring import prepare_lexicon
-from avis.session import job_dir
+from avis.session import run_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_where, read_table
 
@@ -93,7 +93,7 @@ def batch_opinion_reports(spark: SparkSession, tables_dir: str, out: str | None
     are brought to the driver to build one literal predicate each, and the
     feed is read once per :data:`REQUESTS_PER_PASS` requests.
     """
-    root = out or job_dir(spark, "batch_opinion_reports")
+    root = out or run_dir(spark, "batch_opinion_reports")
     checked = checked_requests(read_table(spark, tables_dir, "report_requests"))
     checked.where(F.col("reason").isNotNull()).select("report_id", "reason") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/rejected")

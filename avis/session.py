@@ -64,7 +64,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
+    """A fresh folder for one run of a job, under the shared folder.
+
+    Jobs whose caller names no output write there, so the DataFrame they
+    return (read back from it) cannot be changed by a later run.
+    """
     return f"{shared_dir(spark)}/avis/{name}/{uuid.uuid4().hex}"
 
 
