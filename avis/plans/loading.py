@@ -175,14 +175,14 @@ def incremental_run(spark: SparkSession, rows: DataFrame, lexicon: DataFrame, ro
     at most ``upto``, when given). Every such row is newer than anything
     stored, so each batch key's newest version replaces the key's stored
     state: ``(row_key, version, orientation)`` with a null orientation when
-    the comment is not selected. The stored counts are updated by the
-    difference between the batch keys' old and new contributions.
+    the comment is not selected. The counts change by the difference
+    between the batch keys' old and new contributions.
 
-    State, counts and the new mark are committed as one snapshot version, so
-    a run stopped before its commit is simply done again from the old mark.
+    State, counts (one number per label) and the new mark are committed as
+    one snapshot version, so a run stopped before its commit is simply done
+    again from the old mark.
     """
     table = SnapshotTable(spark, f"{root}/state")
-    counts_table = SnapshotTable(spark, f"{root}/counts")
     meta = table.meta()
     mark = meta.get("mark")
     batch_rows = rows if mark is None else rows.where(F.col("version") > F.lit(mark))
@@ -193,27 +193,30 @@ def incremental_run(spark: SparkSession, rows: DataFrame, lexicon: DataFrame, ro
         return meta
     lo, hi = window_bounds(start, end, tz)
     newest = newest_versions(batch_rows.select(*SCORING_COLUMNS))
-    chosen = selection(lo, hi, keyword)
-    scored = labelled(newest.where(chosen), lexicon).select("row_key", "orientation")
-    batch_state = (newest.select("row_key", "version")
-                   .join(scored, "row_key", "left"))
+    scored = labelled(newest.where(selection(lo, hi, keyword)), lexicon).select("row_key", "orientation")
     shared_dir(spark)
-    batch_state = batch_state.checkpoint()
+    batch_state = newest.select("row_key", "version").join(scored, "row_key", "left").checkpoint()
     old_state = table.read(STATE_SCHEMA)
     replaced = old_state.join(batch_state.select("row_key"), "row_key", "left_semi")
     delta = (batch_state.where(F.col("orientation").isNotNull())
              .select("orientation", F.lit(1).alias("d"))
              .unionByName(replaced.where(F.col("orientation").isNotNull())
                           .select("orientation", F.lit(-1).alias("d"))))
-    old_counts = counts_table.read("orientation string, n bigint")
-    counts = (old_counts.select("orientation", F.col("n").alias("d")).unionByName(delta)
-              .groupBy("orientation").agg(F.sum("d").cast("long").alias("n"))
-              .where(F.col("n") > 0))
+    counts = dict(meta.get("counts", {}))
+    for r in delta.groupBy("orientation").agg(F.sum("d").alias("d")).collect():
+        counts[r["orientation"]] = counts.get(r["orientation"], 0) + r["d"]
+    counts = {k: v for k, v in counts.items() if v > 0}
     new_state = (old_state.join(batch_state.select("row_key"), "row_key", "left_anti")
                  .unionByName(batch_state))
-    state_version = table.commit(new_state, {"mark": new_mark})
-    counts_table.commit(counts.coalesce(1), {"mark": new_mark, "state": state_version})
-    return {"mark": new_mark}
+    new_meta = {"mark": new_mark, "counts": counts}
+    table.commit(new_state, new_meta)
+    return new_meta
+
+
+def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``orientation, n`` as of the incremental report's last committed run under ``root``."""
+    counts = SnapshotTable(spark, f"{root}/state").meta().get("counts", {})
+    return spark.createDataFrame(sorted(counts.items()), "orientation string, n bigint")
 
 
 def incremental_opinion_report(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -231,8 +234,7 @@ def incremental_opinion_report(spark: SparkSession, tables_dir: str, out: str |
     cuts = rows.approxQuantile("version", [i / runs for i in range(1, runs)], 0.01) if runs > 1 else []
     for cut in [int(c) for c in cuts] + [None]:
         incremental_run(spark, rows, lexicon, root, upto=cut)
-    counts = SnapshotTable(spark, f"{root}/counts").read("orientation string, n bigint")
-    write_counts(counts, f"{root}/report")
+    write_counts(stored_counts(spark, root), f"{root}/report")
     return read_counts(spark, f"{root}/report")
 
 

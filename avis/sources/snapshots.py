@@ -31,6 +31,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._head: dict | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -40,7 +41,17 @@ class SnapshotTable:
             return None
 
     def latest(self) -> dict | None:
-        """The newest commit record (``version``, ``data``, ``meta``), or None."""
+        """The newest commit record (``version``, ``data``, ``meta``), or None.
+
+        Read once per instance and then remembered (and replaced by this
+        instance's own commits), so one job sees one consistent version; a
+        concurrent writer's commit surfaces as a failed commit here.
+        """
+        if self._head is None:
+            self._head = self._read_head()
+        return self._head
+
+    def _read_head(self) -> dict | None:
         commits = self._commits()
         if commits is None:
             return None
@@ -79,4 +90,5 @@ class SnapshotTable:
             [(version, data, json.dumps(meta or {}, sort_keys=True))], COMMIT_SCHEMA)
         # Two jobs committing the same version collide here; one of them fails.
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
+        self._head = {"version": version, "data": data, "meta": json.loads(json.dumps(meta or {}))}
         return version

@@ -63,7 +63,7 @@ def test_incremental_runs_equal_the_report(spark, sf001, scratch):
     for cut in [int(c) for c in cuts[1:]] + [None]:
         loading.incremental_run(spark, rows, lexicon, root, upto=cut)
     loading.incremental_run(spark, rows, lexicon, root)  # nothing new: no change
-    got = SnapshotTable(spark, os.path.join(root, "counts")).read("orientation string, n bigint")
+    got = loading.stored_counts(spark, root)
     lo, hi = window_bounds()
     want = count_orientations(labelled(newest_versions(rows).where(selection(lo, hi, "RUE")), lexicon))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
