@@ -28,8 +28,8 @@ from avis.sources import cells as cell_store
 from avis.sources import export as text_export
 from avis.operators.scoring import prepare_lexicon
 from avis.sources.lexicon import read_lexicon
-from avis.sources.snapshots import SnapshotTable
-from avis.sources.tables import COMMENT_COLUMNS, newest_versions, read_table
+from avis.sources.snapshots import KeyedTable, SnapshotTable
+from avis.sources.tables import newest_versions, read_table
 
 COMMENTS_SCHEMA = "row_key string, date_ms bigint, text string, lang string"
 BAD_CELLS_SCHEMA = "row_key string, qualifier string, version bigint, reason string"
@@ -135,21 +135,15 @@ def opinion_report_from_export(spark: SparkSession, tables_dir: str, out: str |
 
 # --- the feed --------------------------------------------------------------
 
-def merge_newest(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Target rows replaced by any newer batch version of the same key.
+def upsert_into(spark: SparkSession, target_root: str, batch: DataFrame) -> int:
+    """Merge ``batch`` (feed rows) into the stored comments table; returns the committed version.
 
-    The result is the newest version per key over both inputs, so merging
-    in any split or order gives the same table and re-merging rows changes
-    nothing. An older version never replaces a stored newer one.
+    The table keeps the newest version per key, so merging in any split or
+    order gives the same table, merging rows again changes nothing, and an
+    older version never replaces a stored newer one. It is stored in hash
+    buckets of ``row_key``: a merge rewrites only the buckets its rows touch.
     """
-    return newest_versions(target.unionByName(batch.select(*target.columns)))
-
-
-def upsert_into(spark: SparkSession, target_root: str, batch: DataFrame) -> int:
-    """Merge ``batch`` (feed rows) into the stored comments table; returns the committed version."""
-    table = SnapshotTable(spark, target_root)
-    merged = merge_newest(table.read(FEED_SCHEMA), batch.select(*COMMENT_COLUMNS))
-    return table.commit(merged)
+    return KeyedTable(spark, target_root).merge(batch, newest_versions, FEED_SCHEMA)
 
 
 def upsert_comments(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -160,7 +154,7 @@ def upsert_comments(spark: SparkSession, tables_dir: str, out: str | None = None
     """
     root = out or run_dir(spark, "upsert_comments")
     upsert_into(spark, root, read_table(spark, tables_dir, "blog_comments"))
-    return SnapshotTable(spark, root).read(FEED_SCHEMA)
+    return KeyedTable(spark, root).read(FEED_SCHEMA)
 
 
 STATE_SCHEMA = "row_key string, version bigint, orientation string"

@@ -19,7 +19,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version bigint, data string, meta string"
@@ -73,11 +73,14 @@ class SnapshotTable:
         head = self.latest()
         return head["meta"] if head else {}
 
-    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: str | None = None) -> int:
+    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: str | None = None,
+               meta_for=None) -> int:
         """Write ``df`` as the next version and commit it with ``meta``; returns the version.
 
         ``df`` may read the table's current version: the new version goes to
-        its own folder and never overwrites the files being read.
+        its own folder and never overwrites the files being read. When
+        ``meta_for`` is given, the record's metadata is ``meta_for(folder)``
+        for the folder just written.
         """
         head = self.latest()
         version = 0 if head is None else head["version"] + 1
@@ -86,9 +89,67 @@ class SnapshotTable:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(data)
+        if meta_for is not None:
+            meta = meta_for(data)
         record = self.spark.createDataFrame(
             [(version, data, json.dumps(meta or {}, sort_keys=True))], COMMIT_SCHEMA)
         # Two jobs committing the same version collide here; one of them fails.
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
         self._head = {"version": version, "data": data, "meta": json.loads(json.dumps(meta or {}))}
         return version
+
+
+
+class KeyedTable:
+    """A table with one row per key, stored in hash buckets of the key.
+
+    Each committed version records, per bucket, the data folder holding the
+    bucket's current files. A merge reads only the buckets its batch touches,
+    combines them with the batch, writes those buckets to a new folder and
+    commits the updated map in one commit record, so its cost follows the
+    batch rather than the table, and a stop before the record leaves the
+    previous version whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "row_key", buckets: int = 256):
+        self.spark = spark
+        self.key = key
+        self.buckets = buckets
+        self.log = SnapshotTable(spark, root)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _map(self) -> dict[str, str]:
+        return self.log.meta().get("buckets", {})
+
+    def meta(self) -> dict:
+        return {k: v for k, v in self.log.meta().items() if k != "buckets"}
+
+    def read(self, schema: str, only: list[int] | None = None) -> DataFrame:
+        """The committed rows (of the ``only`` buckets, when given)."""
+        mapping = self._map()
+        wanted = mapping if only is None else {str(b): mapping[str(b)] for b in only if str(b) in mapping}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{folder}/bucket={b}" for b, folder in sorted(wanted.items(), key=lambda kv: int(kv[0]))]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def merge(self, batch: DataFrame, combine, schema: str, meta: dict | None = None) -> int:
+        """Merge ``batch`` into the table and commit; returns the version.
+
+        ``combine(rows)`` reduces rows to one per key. The touched buckets
+        (at most ``buckets`` numbers) are listed on the driver to prune the
+        read of the stored rows.
+        """
+        columns = [c.split()[0] for c in schema.split(",")]
+        rows = batch.select(*columns)
+        touched = sorted(r["bucket"] for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
+        merged = combine(self.read(schema, touched).unionByName(rows))
+        out = merged.withColumn("bucket", self.bucket()).repartition(max(1, len(touched)), "bucket")
+        mapping = self._map()
+
+        def record(folder: str) -> dict:
+            return {**(meta or {}), "buckets": {**mapping, **{str(b): folder for b in touched}}}
+
+        return self.log.commit(out, partition_by="bucket", meta_for=record)

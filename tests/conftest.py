@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+"""Shared fixtures: one local Spark session and the folders of test tables.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table folders
 comes from the ``TEST_DATA_DIR`` environment variable.
@@ -6,12 +6,9 @@ comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections.abc import Iterable
 
-import duckdb
 import pytest
 
 from avis.session import build_session
@@ -55,39 +52,3 @@ def odd() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="avis-test-")
-
-
-def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{name}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
-
-
-def normalized(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def assert_same_rows(df, expected: Iterable[tuple]):
-    got = normalized(spark_rows(df))
-    want = normalized(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from avis.plans import opinion, reports, reports_sql
-from conftest import duck_rows
+from helpers import duck_rows
 
 
 @pytest.fixture(scope="module")

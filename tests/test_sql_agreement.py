@@ -14,7 +14,7 @@ import pytest
 
 from avis.plans import (loading, loading_sql, opinion, opinion_sql, ratings, ratings_sql, reports,
                         reports_sql, requests, requests_sql, threads, threads_sql)
-from conftest import duck_rows, normalized, spark_rows
+from helpers import duck_rows, normalized, spark_rows
 
 CASES = {
     "opinion_report": (opinion.opinion_report, opinion_sql.OPINION_REPORT_SQL),

@@ -14,9 +14,9 @@ from avis.plans.params import window_bounds
 from avis.sources import cells as cell_store
 from avis.sources import export as text_export
 from avis.sources.lexicon import read_lexicon
-from avis.sources.snapshots import SnapshotTable
+from avis.sources.snapshots import KeyedTable, SnapshotTable
 from avis.sources.tables import newest_versions
-from conftest import normalized, spark_rows
+from helpers import normalized, spark_rows
 
 
 def test_merge_in_any_split_and_order_equals_whole(spark, sf0001, scratch):
@@ -26,11 +26,11 @@ def test_merge_in_any_split_and_order_equals_whole(spark, sf0001, scratch):
     root = os.path.join(scratch, "target")
     for b in (2, 0, 1):
         loading.upsert_into(spark, root, rows.where(bucket == b))
-    merged = SnapshotTable(spark, root).read(loading.FEED_SCHEMA)
+    merged = KeyedTable(spark, root).read(loading.FEED_SCHEMA)
     assert normalized(spark_rows(merged)) == whole
     # Merging the same rows again changes nothing.
     loading.upsert_into(spark, root, rows)
-    assert normalized(spark_rows(SnapshotTable(spark, root).read(loading.FEED_SCHEMA))) == whole
+    assert normalized(spark_rows(KeyedTable(spark, root).read(loading.FEED_SCHEMA))) == whole
 
 
 def test_older_version_never_replaces(spark, scratch):
@@ -40,7 +40,7 @@ def test_older_version_never_replaces(spark, scratch):
     root = os.path.join(scratch, "t")
     loading.upsert_into(spark, root, new)
     loading.upsert_into(spark, root, old)
-    assert [r.text for r in SnapshotTable(spark, root).read(schema).collect()] == ["new"]
+    assert [r.text for r in KeyedTable(spark, root).read(schema).collect()] == ["new"]
 
 
 def test_uncommitted_version_is_ignored(spark, scratch):
@@ -145,3 +145,20 @@ def test_cells_from_other_formats(spark, scratch):
         cells.write.format(fmt).save(path)
         back = cell_store.load_cells(spark, path, fmt)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    schema = loading.FEED_SCHEMA
+    rows = [(f"k{i:03d}", 1, 1, "t", "fr", None, 1, None, None) for i in range(200)]
+    root = os.path.join(scratch, "buckets")
+    table = KeyedTable(spark, root, buckets=16)
+    table.merge(spark.createDataFrame(rows, schema), newest_versions, schema)
+    first = dict(table._map())
+    assert len(first) == 16
+    table.merge(spark.createDataFrame([("k007", 2, 1, "u", "fr", None, 1, None, None)], schema),
+                newest_versions, schema)
+    second = table._map()
+    changed = [b for b in second if second[b] != first[b]]
+    assert len(changed) == 1
+    got = {r.row_key: r.text for r in table.read(schema).collect()}
+    assert len(got) == 200 and got["k007"] == "u" and got["k008"] == "t"
