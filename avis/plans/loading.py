@@ -173,10 +173,11 @@ def incremental_run(spark: SparkSession, rows: DataFrame, lexicon: DataFrame, ro
     between the batch keys' old and new contributions.
 
     State, counts (one number per label) and the new mark are committed as
-    one snapshot version, so a run stopped before its commit is simply done
-    again from the old mark.
+    one version, so a run stopped before its commit is simply done again
+    from the old mark. The state is a :class:`KeyedTable`: a run reads and
+    rewrites only the hash buckets of the keys it brings.
     """
-    table = SnapshotTable(spark, f"{root}/state")
+    table = KeyedTable(spark, f"{root}/state")
     meta = table.meta()
     mark = meta.get("mark")
     batch_rows = rows if mark is None else rows.where(F.col("version") > F.lit(mark))
@@ -190,7 +191,7 @@ def incremental_run(spark: SparkSession, rows: DataFrame, lexicon: DataFrame, ro
     scored = labelled(newest.where(selection(lo, hi, keyword)), lexicon).select("row_key", "orientation")
     shared_dir(spark)
     batch_state = newest.select("row_key", "version").join(scored, "row_key", "left").checkpoint()
-    old_state = table.read(STATE_SCHEMA)
+    old_state = table.read(STATE_SCHEMA, table.touched(batch_state))
     replaced = old_state.join(batch_state.select("row_key"), "row_key", "left_semi")
     delta = (batch_state.where(F.col("orientation").isNotNull())
              .select("orientation", F.lit(1).alias("d"))
@@ -200,16 +201,14 @@ def incremental_run(spark: SparkSession, rows: DataFrame, lexicon: DataFrame, ro
     for r in delta.groupBy("orientation").agg(F.sum("d").alias("d")).collect():
         counts[r["orientation"]] = counts.get(r["orientation"], 0) + r["d"]
     counts = {k: v for k, v in counts.items() if v > 0}
-    new_state = (old_state.join(batch_state.select("row_key"), "row_key", "left_anti")
-                 .unionByName(batch_state))
     new_meta = {"mark": new_mark, "counts": counts}
-    table.commit(new_state, new_meta)
+    table.merge(batch_state, newest_versions, STATE_SCHEMA, new_meta)
     return new_meta
 
 
 def stored_counts(spark: SparkSession, root: str) -> DataFrame:
     """``orientation, n`` as of the incremental report's last committed run under ``root``."""
-    counts = SnapshotTable(spark, f"{root}/state").meta().get("counts", {})
+    counts = KeyedTable(spark, f"{root}/state").meta().get("counts", {})
     return spark.createDataFrame(sorted(counts.items()), "orientation string, n bigint")
 
 

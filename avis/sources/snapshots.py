@@ -135,6 +135,10 @@ class KeyedTable:
         paths = [f"{folder}/bucket={b}" for b, folder in sorted(wanted.items(), key=lambda kv: int(kv[0]))]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets holding the keys of ``rows`` (at most ``buckets`` numbers)."""
+        return sorted(r["bucket"] for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
+
     def merge(self, batch: DataFrame, combine, schema: str, meta: dict | None = None) -> int:
         """Merge ``batch`` into the table and commit; returns the version.
 
@@ -144,7 +148,7 @@ class KeyedTable:
         """
         columns = [c.split()[0] for c in schema.split(",")]
         rows = batch.select(*columns)
-        touched = sorted(r["bucket"] for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
+        touched = self.touched(rows)
         merged = combine(self.read(schema, touched).unionByName(rows))
         out = merged.withColumn("bucket", self.bucket()).repartition(max(1, len(touched)), "bucket")
         mapping = self._map()
