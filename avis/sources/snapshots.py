@@ -23,6 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version bigint, data string, meta string"
+# A keyed table's bucket count is fixed when it is created: about this many
+# rows per bucket in its first batch, and at most this many buckets.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
 class SnapshotTable:
@@ -108,14 +112,21 @@ class KeyedTable:
     combines them with the batch, writes those buckets to a new folder and
     commits the updated map in one commit record, so its cost follows the
     batch rather than the table, and a stop before the record leaves the
-    previous version whole.
+    previous version whole. The bucket count is chosen when the table is
+    created (or given) and kept in its commit records.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "row_key", buckets: int = 256):
+    def __init__(self, spark: SparkSession, root: str, key: str = "row_key", buckets: int | None = None):
         self.spark = spark
         self.key = key
-        self.buckets = buckets
         self.log = SnapshotTable(spark, root)
+        stored = self.log.meta().get("bucket_count")
+        self.buckets = stored or buckets
+
+    def _size_for(self, rows: DataFrame) -> int:
+        """Bucket count for a new table: about ``ROWS_PER_BUCKET`` rows each, from its first batch."""
+        n = rows.count()
+        return max(1, min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET)))
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
@@ -124,7 +135,7 @@ class KeyedTable:
         return self.log.meta().get("buckets", {})
 
     def meta(self) -> dict:
-        return {k: v for k, v in self.log.meta().items() if k != "buckets"}
+        return {k: v for k, v in self.log.meta().items() if k not in ("buckets", "bucket_count")}
 
     def read(self, schema: str, only: list[int] | None = None) -> DataFrame:
         """The committed rows (of the ``only`` buckets, when given)."""
@@ -137,6 +148,8 @@ class KeyedTable:
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The buckets holding the keys of ``rows`` (at most ``buckets`` numbers)."""
+        if self.buckets is None:
+            self.buckets = self._size_for(rows)
         return sorted(r["bucket"] for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
 
     def merge(self, batch: DataFrame, combine, schema: str, meta: dict | None = None) -> int:
@@ -148,12 +161,15 @@ class KeyedTable:
         """
         columns = [c.split()[0] for c in schema.split(",")]
         rows = batch.select(*columns)
+        if self.buckets is None:
+            self.buckets = self._size_for(rows)
         touched = self.touched(rows)
         merged = combine(self.read(schema, touched).unionByName(rows))
         out = merged.withColumn("bucket", self.bucket()).repartition(max(1, len(touched)), "bucket")
         mapping = self._map()
 
         def record(folder: str) -> dict:
-            return {**(meta or {}), "buckets": {**mapping, **{str(b): folder for b in touched}}}
+            return {**(meta or {}), "bucket_count": self.buckets,
+                    "buckets": {**mapping, **{str(b): folder for b in touched}}}
 
         return self.log.commit(out, partition_by="bucket", meta_for=record)
