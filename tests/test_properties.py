@@ -9,7 +9,6 @@ import re
 from pyspark.sql import functions as F
 
 from avis.operators import scoring
-from avis.operators.counts import count_orientations
 from avis.operators.filters import selection
 from avis.plans import opinion
 from avis.plans.params import window_bounds
