@@ -7,7 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from avis.functions.columns import is_french
+from avis.operators.filters import selection
 from avis.plans import ratings
+from avis.plans.opinion import feed
+from avis.plans.params import window_bounds
+from avis.sources.tables import newest_where
 
 T0 = dt.datetime(2017, 6, 1)
 
@@ -42,3 +47,15 @@ def test_classifier_beats_the_bar_on_held_out_comments(spark, data_root_dir, scr
     assert n >= 200
     assert pred.where(F.col("label") == F.col("predicted")).count() / n >= 0.6
     assert pred.where(~ratings.held_out()).count() == 0
+
+
+def test_model_report_counts_every_selected_comment(spark, sf001, scratch):
+    model = os.path.join(scratch, "model")
+    ratings.train_orientation_classifier(spark, sf001, model).count()
+    counts = {r.orientation: r.n for r in
+              ratings.score_with_model(spark, sf001, model, os.path.join(scratch, "out")).collect()}
+    lo, hi = window_bounds()
+    selected = newest_where(feed(spark, sf001), selection(lo, hi, "RUE"))
+    assert sum(counts.values()) == selected.count()
+    # Comments outside the French gate are never scored, so they are neutral.
+    assert counts.get("neutral", 0) >= selected.where(~is_french("lang")).count()
