@@ -208,8 +208,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     again = first.join(repeated, "_class", "left_semi")
     gone = found.where("not _id <=> _class").unionByName(again)
 
-    def same(other: DataFrame) -> Column:
-        return docs["doc_id"].eqNullSafe(other["_id"]) & (F.unhex(F.md5(docs["text"])) == other["_md5"])
+    def same(row: Column, other: DataFrame) -> Column:
+        return row["doc_id"].eqNullSafe(other["_id"]) & (F.unhex(F.md5(row["text"])) == other["_md5"])
 
-    return docs.join(gone, same(gone), "left_anti").union(
-        docs.join(again, same(again)).dropDuplicates(["_class"]).select(*(docs[c] for c in docs.columns)))
+    whole = docs.select(F.struct("*").alias("_row"))
+    first_rows = whole.join(again, same(F.col("_row"), again)).dropDuplicates(["_class"]).select("_row")
+    return whole.join(gone, same(F.col("_row"), gone), "left_anti").union(first_rows).select("_row.*")

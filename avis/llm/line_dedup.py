@@ -16,13 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from avis.llm.storage import stored
 
 # Words that a repeated block of lines must have to be deleted.
 MIN_WORDS = 50
+# Copies of each earlier document's lines, which divide the many documents
+# that may be compared with one.
+SALTS = 32
 
 
 def runs(hashes: list[int], words: list[int], least: int = MIN_WORDS) -> list[int]:
@@ -143,14 +146,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "earliest != latest")
     pairs = held.join(first, "run").where("doc != earliest").select("doc", "earliest").distinct()
     texts = lines.select("doc", "places", "lines", "words").dropDuplicates(["doc"])
-    earlier = texts.select(F.col("doc").alias("earliest"), F.col("lines").alias("earlier"))
-    compared = pairs.join(texts, "doc").join(earlier, "earliest").select(
+    earlier = texts.join(pairs.select(F.col("earliest").alias("doc")).distinct(), "doc", "left_semi").select(
+        F.col("doc").alias("earliest"), F.col("lines").alias("earlier"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = pairs.join(texts, "doc").withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+    compared = salted.join(earlier, ["earliest", "salt"]).select(
         "doc", "places", "lines", "words", "earlier").mapInPandas(_compare, "doc string, gone array<int>")
     return (compared.select("doc", F.explode("gone").alias("line")).groupBy("doc")
             .agg(F.collect_set("line").alias("gone")))
 
 
-def document_key(docs: DataFrame) -> F.Column:
+def document_key(docs: DataFrame) -> Column:
     """Sorts by id (null first), then by text."""
     number = F.lpad(F.hex(docs["doc_id"].cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
     return F.concat(F.coalesce(number, F.lit("")), F.lit("-"), F.hex(F.xxhash64(docs["text"])))
@@ -164,7 +170,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     found = stored(repeated_lines(docs.select("doc_id", "text")), "repeated").select(
         F.col("doc").alias("_doc"), F.col("gone").alias("_gone"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
-    joined = docs.join(found, document_key(docs) == F.col("_doc"), "left")
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    gone, text = found["_gone"], docs["text"]
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    changed = F.when(gone.isNull(), text).otherwise(left).alias("text")
+    joined = docs.join(found, document_key(docs) == found["_doc"], "left")
+    return joined.select(*(changed if c == "text" else docs[c] for c in docs.columns))

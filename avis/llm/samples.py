@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _STEPS = 1_000_000
@@ -13,7 +13,7 @@ def session() -> SparkSession:
     return SparkSession.active()
 
 
-def share(of: str, salt: str) -> F.Column:
+def share(of: str, salt: str) -> Column:
     """A number in [0, 1) that depends on column ``of`` alone."""
     return F.pmod(F.xxhash64(F.lit(salt), of), F.lit(_STEPS)) / _STEPS
 
