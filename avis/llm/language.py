@@ -154,7 +154,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     left out. About ``sample`` documents of each language train the model and
     as many calibrate it."""
     rows = samples.labelled(docs, docs.select("doc_id", F.col("lang").alias("label")), sample).persist()
-    bags = rows.where("half = 0").mapInPandas(_bags, "label string, rows array<int>, n array<int>").toPandas()
+    bags = rows.where("half = 0").mapInPandas(_bags, "label string, rows array<int>, n array<int>").toArrow().to_pandas()
     languages = sorted(bags["label"].unique())
     if not languages:
         rows.unpersist()
@@ -170,7 +170,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             found, letters = model.averages(texts)
             yield pd.DataFrame({"label": [*part["label"]] * 2, "x": list(found)})[letters]
 
-    held = rows.where("half = 1").mapInPandas(logits, "label string, x array<double>").toPandas()
+    held = rows.where("half = 1").mapInPandas(logits, "label string, x array<double>").toArrow().to_pandas()
     held = held[held["label"].isin(languages)]
     rows.unpersist()
     if len(held):

@@ -177,7 +177,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, sample: int = SAMP
     rows = vectors.where(usable(F.col("vector"))).select("vec_id", "vector", queries.alias("asks"))
     n = rows.count()
     drawn = rows.where(samples.share("vec_id", "vectors") < min(1.0, sample / max(n, 1))).select(
-        "vec_id", "vector").toPandas().sort_values("vec_id").sample(frac=1, random_state=1)
+        "vec_id", "vector").toArrow().to_pandas().sort_values("vec_id").sample(frac=1, random_state=1)
     parts = 1 << max(0, min(6, int(n / 2000).bit_length()))
     router = fit(np.stack(drawn["vector"]).astype(np.float64), parts) if len(drawn) else None
     if router is None:

@@ -26,8 +26,8 @@ ORDER = 9
 DISCOUNT = 0.9
 # Labelled documents that fit the model: about twice as many of each class. The
 # sample is bounded because the model is broadcast.
-SAMPLE = 2000
-_PAD, _MIX = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
+SAMPLE = 750
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def spelling(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,25 +40,22 @@ def spelling(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return W.code_points(["\x01" * (ORDER - 1) + w + "\x02" for w in bare])
 
 
-def grams(codes: np.ndarray, lengths: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of the character sequences that end at each real character.
+def places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the real characters of all words are, and the word of each."""
+    real = lengths - (ORDER - 1)
+    word = np.repeat(np.arange(len(lengths), dtype=np.int32), real)
+    return np.arange(real.sum()) + (ORDER - 1) * (word + 1), word
 
-    Item ``k`` of the list has those of ``k`` characters (item 0 is empty).
-    The second array numbers the word of each character.
-    """
-    starts = np.cumsum(lengths) - lengths
-    inner = np.ones(len(codes), bool)
-    for k in range(ORDER - 1):
-        inner[starts + k] = False
-    ends = np.flatnonzero(inner)
-    out, value = [np.zeros(len(ends), np.uint64)], np.zeros(len(ends), np.uint64)
+
+def sequences(codes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` characters up to each of ``ends``."""
+    value = np.zeros(len(ends), np.uint64)
     with np.errstate(over="ignore"):
-        power = _MIX
-        for k in range(ORDER):
-            value = value + (codes[ends - k] + _PAD) * power
-            power = power * _MIX * np.uint64(2 * k + 3)
-            out.append(value ^ (value >> np.uint64(29)))
-    return out, np.repeat(np.arange(len(lengths)), lengths - (ORDER - 1))
+        for k in range(size):
+            value ^= codes[ends - k]
+            value *= _MIX
+            value ^= value >> np.uint64(29)
+    return value
 
 
 @dataclass
@@ -86,11 +83,6 @@ def _level(gram: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[Ta
     return Table(keys, probability, 0.0), Table(seen, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
 
 
-def _contexts(codes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the sequences that stand before each real character."""
-    return grams(np.concatenate([codes[:1], codes[:-1]]), lengths)[0]
-
-
 def count_models(words: list[str], counts: np.ndarray, toxic: np.ndarray) -> tuple[Table, Table]:
     """Log-likelihood differences of the two classes' models.
 
@@ -100,17 +92,17 @@ def count_models(words: list[str], counts: np.ndarray, toxic: np.ndarray) -> tup
     the second table has that.
     """
     codes, lengths = spelling(words)
-    hashes, word = grams(codes, lengths)
-    contexts = _contexts(codes, lengths)
-    if not len(word):
-        return Table(word, word, 0.0), Table(word, word, 0.0)
-    full, before = hashes[ORDER], contexts[ORDER - 1]
+    ends, word = places(lengths)
+    if not len(ends):
+        return Table(ends, ends, 0.0), Table(ends, ends, 0.0)
+    full, before = sequences(codes, ends, ORDER), sequences(codes, ends - 1, ORDER - 1)
     seen, first = np.unique(full, return_index=True)
-    p = np.full(len(seen), 1e-5)
+    kinds, p = ends[first], np.full(len(seen), 1e-5)
     for k in range(1, ORDER):
-        kinds = np.unique(hashes[k + 1], return_index=True)[1]
-        probability, backoff = _level(hashes[k][kinds], contexts[k - 1][kinds], np.ones(len(kinds)))
-        p = probability(hashes[k][first]) + backoff(contexts[k - 1][first]) * p
+        own, context = sequences(codes, kinds, k), sequences(codes, kinds - 1, k - 1)
+        longer = np.unique(sequences(codes, kinds, k + 1), return_index=True)[1]
+        probability, backoff = _level(own[longer], context[longer], np.ones(len(longer)))
+        p = probability(own) + backoff(context) * p
     by_class = [_level(full[of], before[of], counts[word[of]]) for of in (toxic[word] == 0, toxic[word] == 1)]
     known = np.unique(before)
     logs = [(np.log(a(seen) + b(before[first]) * p), np.log(b(known))) for a, b in by_class]
@@ -141,11 +133,11 @@ class ToxicityModel:
     def evidence(self, words: list[str]) -> np.ndarray:
         """Per word: log-likelihood difference and length in characters."""
         codes, lengths = spelling(words)
-        hashes, word = grams(codes, lengths)
+        ends, word = places(lengths)
         by_sequence, by_context = self.differences
-        found = by_sequence(hashes[ORDER])
+        found = by_sequence(sequences(codes, ends, ORDER))
         unseen = np.flatnonzero(np.isnan(found))
-        found[unseen] = by_context(_contexts(codes, lengths)[ORDER - 1][unseen])
+        found[unseen] = by_context(sequences(codes, ends[unseen] - 1, ORDER - 1))
         return np.column_stack([np.bincount(word, found, len(words)), lengths - (ORDER - 1)]).astype(np.float32)
 
     def features(self, texts: list[str]) -> np.ndarray:
@@ -182,11 +174,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     counted the other half; the final models count both. Null texts and null
     labels are left out. Without both classes every score is 0.
     """
-    rows = samples.labelled(docs, labels.select("doc_id", F.col("toxic").cast("string").alias("label"))
-                            .where("label in ('0', '1')"), sample)
+    labels = labels.select("doc_id", F.col("toxic").cast("string").alias("label")).where("label in ('0', '1')")
+    rows = samples.labelled(docs, labels, sample)
     rows = rows.select((F.col("label") == "1").cast("int").alias("toxic"), "half", "text").persist()
     counted = (rows.select("half", "toxic", F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''")
-               .groupBy("half", "toxic", "word").count().toPandas().sort_values(["toxic", "word", "half"]))
+               .groupBy("half", "toxic", "word").count().toArrow().to_pandas().sort_values(["toxic", "word", "half"]))
 
     def counting(half: pd.DataFrame) -> ToxicityModel:
         return ToxicityModel(count_models(list(half["word"]), half["count"].to_numpy(float), half["toxic"].to_numpy()))
@@ -199,12 +191,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
                 found = crossed.value[half].features(list(own["text"]))
                 yield pd.DataFrame({"toxic": own["toxic"], "x": list(found)})
 
-    held = rows.mapInPandas(features, "toxic int, x array<double>").toPandas()
+    held = rows.mapInPandas(features, "toxic int, x array<double>").toArrow().to_pandas()
     rows.unpersist()
     model = counting(counted)
     if held["toxic"].nunique() == 2:
         held = held.assign(order=held["x"].map(tuple)).sort_values(["toxic", "order"])
         model.weights = logistic(np.array(held["x"].tolist()), held["toxic"].to_numpy(float))
+        # The sample holds more of the rarer class than the labels do.
+        counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
+        drawn = held["toxic"].value_counts()
+        model.weights[0] += np.log(counts["1"] / counts["0"]) - np.log(drawn[1] / drawn[0])
     return model
 
 
