@@ -16,19 +16,23 @@ import numpy as np
 # Characters handled at once and words remembered, which bound a worker's
 # memory whatever the length of a text or the number of its words.
 SLICE_CHARS = 2_000_000
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 
-_tables: dict[str, tuple[str, object]] = {}
+_tables: dict[tuple[str, str], object] = {}
 
 
 def kept(kind: str, key: str, make: Callable[[], object]) -> object:
-    """One object per ``kind`` that outlives a task in its Python worker.
+    """An object that outlives a task in its Python worker.
 
-    A different ``key`` (another model or vocabulary) replaces it.
+    The two used last are kept; ``key`` names the model or vocabulary.
     """
-    if kind not in _tables or _tables[kind][0] != key:
-        _tables[kind] = (key, make())
-    return _tables[kind][1]
+    found = _tables.pop((kind, key), None)
+    if found is None:
+        while len(_tables) > 1:
+            del _tables[next(iter(_tables))]
+        found = make()
+    _tables[kind, key] = found
+    return found
 
 
 def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
