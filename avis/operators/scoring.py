@@ -18,7 +18,7 @@ A comment's score is the sum, over its opinion words, of
   emoticon entry; each adds or subtracts 2.
 
 Tokens are exploded in place (a narrow operation) and matched against the
-small lexicon with a broadcast hash join. A job caches its lexicon and
+small lexicon with a broadcast hash join. A job stores its lexicon and
 counts it once (:func:`prepare_lexicon`); every
 table derived from it (emoticons, words, term roles) is a filter or a
 grouping of it, so that one count bounds them all. The
@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avis.functions.columns import is_french, orientation
+from avis.session import shared_dir
 from avis.sources.lexicon import DICTIONARY_LANG
 
 # A clause ends at any run of these characters.
@@ -76,15 +77,15 @@ class Lexicon:
 
 
 def prepare_lexicon(lexicon: DataFrame | Lexicon, max_rows: int = MAX_BROADCAST_TERMS) -> Lexicon:
-    """Cache the lexicon and check its size, once per job.
+    """Store the lexicon and check its size, once per job.
 
-    The lexicon comes from a few small dictionary files, so a lost cached
-    block is rebuilt from them quickly; caching saves parsing them again in
-    every join that uses it.
+    It is checkpointed rather than cached: a cache would outlive the job and
+    hide later changes of the dictionary files from the next one.
     """
     if isinstance(lexicon, Lexicon):
         return lexicon
-    table = lexicon.cache()
+    shared_dir(lexicon.sparkSession)
+    table = lexicon.checkpoint()
     return Lexicon(table, table.count() <= max_rows)
 
 

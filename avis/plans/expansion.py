@@ -8,10 +8,9 @@ word changes:
 * two words co-occur when they are at most ``span`` tokens apart in one
   clause; each token is paired with the next ``span`` tokens only, so the
   pairs grow linearly with the text (never all pairs of a comment);
-* an edge's weight is the number of such co-occurrences over all comments,
-  and edges lighter than ``min_weight`` are dropped;
+* an edge's weight is the number of such co-occurrences over all comments;
 * a word without polarity that is not a lexicon term (so no negator or
-  modifier) of at least ``min_length`` letters takes the sign of the weighted polarity of its labelled
+  modifier) takes the sign of the weighted polarity of its labelled
   neighbours when their total weight is at least ``min_support`` and they
   agree by at least ``min_agreement`` (``|sum w*p| / sum w``); once
   labelled, a word keeps its label, so the rounds only add labels and stop.
@@ -24,6 +23,8 @@ shared folder.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +35,11 @@ from avis.sources.lexicon import DICTIONARY_LANG, read_lexicon
 from avis.sources.tables import read_comments
 
 SPAN = 3
-MIN_WEIGHT = 3
 MIN_SUPPORT = 10
 MIN_AGREEMENT = 0.6
-MAX_ROUNDS = 20
-# Shortest word that can be learned; shorter tokens are mostly fragments
-# (single letters, or pieces of words whose accents are decomposed).
-MIN_LENGTH = 3
 
 
-def cooccurrence_edges(comments: DataFrame, span: int = SPAN, min_weight: int = MIN_WEIGHT) -> DataFrame:
+def cooccurrence_edges(comments: DataFrame, span: int = SPAN) -> DataFrame:
     """``word, neighbour, weight``: directed both ways, one row per word pair."""
     def pairs_of(tokens):
         n = F.size(tokens)
@@ -60,17 +56,16 @@ def cooccurrence_edges(comments: DataFrame, span: int = SPAN, min_weight: int =
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("p.a").alias("word"), F.col("p.b").alias("neighbour")),
         F.struct(F.col("p.b").alias("word"), F.col("p.a").alias("neighbour")))).alias("e"))
-    return (both.groupBy("e.word", "e.neighbour").agg(F.count(F.lit(1)).alias("weight"))
-            .where(F.col("weight") >= min_weight))
+    return (both.groupBy("e.word", "e.neighbour").agg(F.count(F.lit(1)).alias("weight")))
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, blocked: DataFrame,
-              min_support: int = MIN_SUPPORT, min_agreement: float = MIN_AGREEMENT,
-              max_rounds: int = MAX_ROUNDS, min_length: int = MIN_LENGTH) -> DataFrame:
+              min_support: int = MIN_SUPPORT, min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """``term, polarity, round, support, agreement`` for seeds (round 0) and learned words.
 
     ``seeds`` holds ``term, polarity``; ``blocked`` holds terms that never
-    get a learned label, nor do words shorter than ``min_length``.
+    get a learned label. Every round labels at least one more word or is the
+    last.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -78,7 +73,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, blocked: DataFrame,
     labels = seeds.select("term", F.col("polarity").cast("int").alias("polarity"),
                           F.lit(0).alias("round"), F.lit(None).cast("long").alias("support"),
                           F.lit(None).cast("double").alias("agreement")).checkpoint()
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         known = broadcast_if_small(labels.select(F.col("term").alias("neighbour"),
                                                  F.signum("polarity").alias("sign")))
         votes = (edges.join(known, "neighbour")
@@ -87,8 +82,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, blocked: DataFrame,
         fresh = (votes.join(labels.select(F.col("term").alias("word")), "word", "left_anti")
                  .join(blocked.select(F.col("term").alias("word")), "word", "left_anti")
                  .withColumn("agreement", F.abs(F.col("balance")) / F.col("support"))
-                 .where((F.col("support") >= min_support) & (F.col("agreement") >= min_agreement)
-                        & (F.length("word") >= min_length))
+                 .where((F.col("support") >= min_support) & (F.col("agreement") >= min_agreement))
                  .select(F.col("word").alias("term"), F.signum("balance").cast("int").alias("polarity"),
                          F.lit(rnd).alias("round"), F.col("support").cast("long").alias("support"),
                          "agreement")).checkpoint()
@@ -99,7 +93,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, blocked: DataFrame,
 
 
 def lexicon_expansion(spark: SparkSession, tables_dir: str, span: int = SPAN,
-                      min_weight: int = MIN_WEIGHT, min_support: int = MIN_SUPPORT,
+                      min_support: int = MIN_SUPPORT,
                       min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """The lexicon's word polarities grown over the French comments' co-occurrence graph."""
     lexicon = read_lexicon(spark, tables_dir)
@@ -107,5 +101,5 @@ def lexicon_expansion(spark: SparkSession, tables_dir: str, span: int = SPAN,
     terms = lexicon.where(F.col("lang") == DICTIONARY_LANG)
     seeds = terms.where((F.col("kind") == "word") & (F.col("polarity") != 0)).select("term", "polarity")
     blocked = terms.select("term").distinct()
-    return propagate(cooccurrence_edges(french, span, min_weight), seeds, blocked,
+    return propagate(cooccurrence_edges(french, span), seeds, blocked,
                      min_support, min_agreement)

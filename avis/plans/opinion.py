@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from avis.functions.columns import count_char, is_french, trim_control
 from avis.operators import scoring
 from avis.operators.counts import count_orientations, merge_counts, sort_counts
-from avis.operators.filters import (filter_date_range, filter_keyword, filter_present,
-                                    select_comments, selection)
+from avis.operators.filters import filter_date_range, filter_present, matches_keyword, selection
 from avis.operators.sinks import read_counts, read_lines, write_counts
 from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_TZ, window_bounds
 from avis.session import run_dir, shared_dir
@@ -95,12 +94,12 @@ def filter_date_range_job(spark: SparkSession, tables_dir: str, start: str = REP
 
 def filter_keyword_job(spark: SparkSession, tables_dir: str,
                        keyword: str = REPORT_KEYWORD) -> DataFrame:
-    return filter_keyword(comments(spark, tables_dir, ("text",)), keyword).select("row_key", "text")
+    return newest_where(feed(spark, tables_dir, ("text",)), matches_keyword(keyword)).select("row_key", "text")
 
 
 def select_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lo, hi = window_bounds()
-    return select_comments(comments(spark, tables_dir), lo, hi, REPORT_KEYWORD) \
+    return newest_where(feed(spark, tables_dir), selection(lo, hi, REPORT_KEYWORD)) \
         .select("row_key", "date_ms", "text", "lang")
 
 

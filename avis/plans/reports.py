@@ -10,6 +10,8 @@ bounded top-k per partition before merging.
 
 from __future__ import annotations
 
+import random
+
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -182,15 +184,19 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_periods(spark: SparkSession, tables_dir: str,
-                    split: str = "2017/04/17 00:00:00") -> DataFrame:
-    """Report counts in the two halves of the report window and their change."""
+                    first_end: str = "2017/04/16 23:59:59",
+                    second_start: str = "2017/04/17 00:00:00") -> DataFrame:
+    """Report counts in the two halves of the report window and their change.
+
+    Both halves include their bounds; a comment between them is in neither.
+    """
     lo, hi = window_bounds()
-    mid = epoch_millis(split)
+    before, after = epoch_millis(first_end), epoch_millis(second_start)
     lab = labelled(newest_where(feed(spark, tables_dir), selection(lo, hi, REPORT_KEYWORD)),
                    read_lexicon(spark, tables_dir))
-    return (lab.groupBy("orientation")
-            .agg(F.count_if(F.col("date_ms") < mid).alias("n_before"),
-                 F.count_if(F.col("date_ms") >= mid).alias("n_after"))
+    return (lab.where((F.col("date_ms") <= before) | (F.col("date_ms") >= after)).groupBy("orientation")
+            .agg(F.count_if(F.col("date_ms") <= before).alias("n_before"),
+                 F.count_if(F.col("date_ms") >= after).alias("n_after"))
             .withColumn("change", F.col("n_after") - F.col("n_before")))
 
 
@@ -244,13 +250,14 @@ def sampled_opinion_estimate(spark: SparkSession, tables_dir: str, fraction: flo
                              seed: int | None = None) -> DataFrame:
     """The standard report's counts estimated from a Bernoulli sample of comments.
 
-    Each selected comment is kept independently with probability
-    ``fraction`` before scoring, so only the sample is tokenized; counts are
-    scaled back by ``1 / fraction``.
+    Keys are sampled by a seeded hash while the feed is scanned, so all
+    versions of a comment are in the sample or none, and only the sample is
+    shuffled and tokenized; counts are scaled back by ``1 / fraction``.
     """
     lo, hi = window_bounds()
-    selected = newest_where(feed(spark, tables_dir), selection(lo, hi, REPORT_KEYWORD))
-    sample = selected.sample(withReplacement=False, fraction=fraction, seed=seed)
+    salt = random.getrandbits(62) if seed is None else seed
+    drawn = F.pmod(F.xxhash64(F.lit(salt), "row_key"), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    sample = newest_where(feed(spark, tables_dir).where(drawn), selection(lo, hi, REPORT_KEYWORD))
     counts = count_orientations(labelled(sample, read_lexicon(spark, tables_dir)))
     return counts.select("orientation", (F.col("n") / F.lit(fraction)).alias("n_est"))
 

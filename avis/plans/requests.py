@@ -8,13 +8,16 @@ once, whatever the number of requests.
 
 from __future__ import annotations
 
+import itertools
+
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avis.functions.columns import local_to_epoch_millis
 from avis.operators.counts import count_orientations
 from avis.operators.filters import in_window, matches_keyword
-from avis.operators.sinks import write_counts_per_key
+from avis.operators.sinks import write_counts, write_counts_per_key
 from avis.plans.opinion import feed, labelled
 from avis.operators.scoring import prepare_lexicon
 from avis.session import run_dir
@@ -24,6 +27,7 @@ from avis.sources.tables import newest_where, read_table
 # Requests matched against the feed in one pass; more requests are run in
 # several passes of this many, so generated code stays small.
 REQUESTS_PER_PASS = 200
+COUNTS_SCHEMA = "report_id bigint, orientation string, n bigint"
 
 
 def with_epoch_millis(requests: DataFrame) -> DataFrame:
@@ -56,54 +60,63 @@ def with_epoch_millis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_epoch_millis(read_table(spark, tables_dir, "report_requests"))
 
 
-def request_counts(rows: DataFrame, lexicon: DataFrame, accepted: list) -> DataFrame:
-    """``report_id, orientation, n`` for accepted requests over feed ``rows``.
+def valid_pattern(spark: SparkSession, keyword: str) -> bool:
+    """Whether ``keyword`` is a regular expression that Spark accepts."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(keyword)
+    except IllegalArgumentException:
+        return False
+    return True
+
+
+def request_counts(rows: DataFrame, lexicon: DataFrame, requests: list) -> DataFrame:
+    """``report_id, orientation, n`` for some accepted requests over feed ``rows``.
 
     Every version is tagged with the ids of the requests it matches (one
     literal predicate per request, so each keyword pattern is compiled
     once); the newest version of a key is kept if it matches any, labelled
     once, and counted once per matching request.
     """
-    parts = []
-    for i in range(0, len(accepted), REQUESTS_PER_PASS):
-        chunk = accepted[i:i + REQUESTS_PER_PASS]
-        tags = F.array(*[F.when(in_window(r["start_ms"], r["end_ms"]) & matches_keyword(r["keyword"]),
-                                F.lit(r["report_id"])) for r in chunk])
-        tagged = rows.withColumn("report_ids", F.filter(tags, lambda x: x.isNotNull()))
-        selected = newest_where(tagged, F.size("report_ids") > 0)
-        lab = labelled(selected, lexicon)
-        per_request = lab.select(F.explode("report_ids").alias("report_id"), "orientation")
-        parts.append(count_orientations(per_request, "report_id"))
-    if not parts:
-        return rows.sparkSession.createDataFrame([], "report_id bigint, orientation string, n bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tags = F.array(*[F.when(in_window(r["start_ms"], r["end_ms"]) & matches_keyword(r["keyword"]),
+                            F.lit(r["report_id"])) for r in requests])
+    tagged = rows.withColumn("report_ids", F.filter(tags, lambda x: x.isNotNull()))
+    selected = newest_where(tagged, F.size("report_ids") > 0)
+    per_request = labelled(selected, lexicon).select(F.explode("report_ids").alias("report_id"), "orientation")
+    return count_orientations(per_request, "report_id")
 
 
 def batch_opinion_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run every saved request as an opinion report in one job.
 
     Rejected requests (with their reason) go to ``<out>/rejected``; each
-    accepted request gets its own counts file in ``<out>/counts/report_id=<id>``.
-    Returns ``report_id, orientation, n`` for the accepted requests.
+    accepted request gets its own counts file in ``<out>/counts/report_id=<id>``,
+    an empty one if it selects nothing. Returns ``report_id, orientation, n``
+    for the accepted requests.
 
-    Requests are a control table of report parameters: the accepted ones
-    are brought to the driver to build one literal predicate each, and the
-    feed is read once per :data:`REQUESTS_PER_PASS` requests.
+    Requests come to the driver :data:`REQUESTS_PER_PASS` at a time, to build
+    one literal predicate each, and the feed is read once for each such pass.
     """
     root = out or run_dir(spark, "batch_opinion_reports")
+    stored = f"{run_dir(spark, 'batch_counts')}/counts"
     checked = checked_requests(read_table(spark, tables_dir, "report_requests"))
     checked.where(F.col("reason").isNotNull()).select("report_id", "reason") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/rejected")
-    accepted = (checked.where(F.col("reason").isNull())
-                .select("report_id", "keyword", "start_ms", "end_ms")
-                .orderBy("report_id").collect())
+    spark.createDataFrame([], COUNTS_SCHEMA).write.parquet(stored)
     lexicon = prepare_lexicon(read_lexicon(spark, tables_dir))
-    counts = request_counts(feed(spark, tables_dir), lexicon, accepted)
+    rows, accepted = feed(spark, tables_dir), []
+    waiting = checked.where(F.col("reason").isNull()).select("report_id", "keyword", "start_ms", "end_ms").toLocalIterator()
+    while some := list(itertools.islice(waiting, REQUESTS_PER_PASS)):
+        valid = [r for r in some if valid_pattern(spark, r["keyword"])]
+        if len(valid) < len(some):
+            bad = [(r["report_id"], "bad keyword") for r in some if r not in valid]
+            spark.createDataFrame(bad, "report_id long, reason string").write.mode("append").parquet(f"{root}/rejected")
+        if valid:
+            request_counts(rows, lexicon, valid).write.mode("append").parquet(stored)
+            accepted += [r["report_id"] for r in valid]
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(stored)
     write_counts_per_key(counts, f"{root}/counts", "report_id")
-    parts = F.split(F.col("value"), "\t")
-    return (spark.read.text(f"{root}/counts")
-            .select(F.col("report_id").cast("long").alias("report_id"),
-                    F.get(parts, 0).alias("orientation"), F.get(parts, 1).cast("long").alias("n")))
+    busy = {r["report_id"] for r in counts.select("report_id").distinct().toLocalIterator()}
+    for report_id in accepted:
+        if report_id not in busy:
+            write_counts(counts.where("false"), f"{root}/counts/report_id={report_id}")
+    return counts

@@ -15,18 +15,15 @@ COMMENTS_SCHEMA = "row_key string, version bigint, date_ms bigint, text string,
 # Lines end in CR like the stored dictionaries, except the last line of the
 # emoticon files; one negation line uses ':' as its separator.
 TEST_DICTIONARIES = {
-    "emoticons-positive.txt": [":)", ":-)", ";)", ":D", "8)", "8|", "3:)", "o:)", ":*", "<3",
-                               "^_^", "(y)"],
-    "emoticons-negative.txt": [":(", ":-(", ":o", ":'(", "-_-", ":3"],
-    "intensifiers-fr.csv": ["très incr", "trop incr", "beaucoup incr", "énormément incr"],
-    "diminishers-fr.csv": ["moins decre"],
-    "negation-fr.csv": ["negation;type", "ne;negationAV", "n;negationAV", "non:negationAV",
-                        "pas;negationAP", "plus;negationAP", "aucun;negationAP",
-                        "jamais;negationAP", "nulle;negationAP", "guère;negationAP",
-                        "rien;negationAP", "personne;negationAP"],
+    "emoticons-positive.txt": ["=]", "x=]", "o=]", "\\o/", "d(^_^)b"],
+    "emoticons-negative.txt": ["=[", "v_v", "D="],
+    "intensifiers-fr.csv": ["très incr", "vraiment incr", "énormément incr"],
+    "diminishers-fr.csv": ["moins decre", "peu decre"],
+    "negation-fr.csv": ["negation;type", "ne;negationAV", "n;negationAV", "ni:negationAV",
+                        "pas;negationAP", "plus;negationAP", "point;negationAP", "personne;negationAP"],
     "polarity-fr.csv": ["term;polarity", "bon;1", "bonne;1", "bien;1", "beau;1", "aime;1",
-                        "excellent;1", "super;1", "mauvais;-1", "mal;-1", "nul;-1", "triste;-1",
-                        "déteste;-1", "horrible;-1", "honte;-1"],
+                        "super;1", "ravi;1", "mauvais;-1", "mal;-1", "nul;-1", "triste;-1",
+                        "horrible;-1", "fade;-1"],
 }
 
 

@@ -54,7 +54,7 @@ def test_expansion_learns_from_company(spark):
              + ["sinistre et mauvais", "horrible sinistre", "sinistre nul"] * 6
              + ["table bon", "table mauvais"] * 6)
     df = comments(spark, [(f"e{i}", 1, t, "fr") for i, t in enumerate(texts)])
-    edges = expansion.cooccurrence_edges(df, span=3, min_weight=3)
+    edges = expansion.cooccurrence_edges(df, span=3)
     seeds = lexicon.where("kind = 'word'").select("term", "polarity")
     blocked = lexicon.where("lang = 'fr'").select("term")
     labels = {r.term: (r.polarity, r.round)
@@ -63,3 +63,12 @@ def test_expansion_learns_from_company(spark):
     assert labels["sinistre"] == (-1, 1)
     assert "table" not in labels and "et" not in labels
     assert all(labels[t][1] == 0 for t in ("bon", "mauvais"))
+
+
+def test_expansion_labels_a_long_chain(spark):
+    # Made-up words w0 to w29, each a neighbour of the next only.
+    edges = spark.createDataFrame([(f"w{a}", f"w{b}", 1) for i in range(29) for a, b in ((i, i + 1), (i + 1, i))],
+                                  "word string, neighbour string, weight long")
+    seeds = spark.createDataFrame([("w0", 1)], "term string, polarity int")
+    labels = {r.term: r.polarity for r in expansion.propagate(edges, seeds, seeds, min_support=1).collect()}
+    assert labels == {f"w{i}": 1 for i in range(30)}
