@@ -18,15 +18,14 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version bigint, data string, meta string"
-# A keyed table's bucket count is fixed when it is created: about this many
-# rows per bucket in its first batch, and at most this many buckets.
+# Rows of a keyed table's bucket, which it may outgrow up to twofold.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+# Rows that one task writes.
+ROWS_PER_TASK = 500_000
 
 
 class SnapshotTable:
@@ -37,13 +36,6 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self._head: dict | None = None
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema(COMMIT_SCHEMA)
-                    .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
-        except AnalysisException:
-            return None
-
     def latest(self) -> dict | None:
         """The newest commit record (``version``, ``data``, ``meta``), or None.
 
@@ -56,15 +48,16 @@ class SnapshotTable:
         return self._head
 
     def _read_head(self) -> dict | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        head = commits.select(
-            F.max_by(F.struct("version", "data", "meta"), "version").alias("head")).first()["head"]
-        if head is None:
+        """Only the newest complete commit record is read, however many there are."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
             return None
-        return {"version": head["version"], "data": head["data"],
-                "meta": json.loads(head["meta"] or "{}")}
+        for name in sorted((found.getPath().getName() for found in files.listStatus(folder)), reverse=True):
+            if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{name}/_SUCCESS")):
+                head = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/{name}").first()
+                return {"version": head["version"], "data": head["data"], "meta": json.loads(head["meta"] or "{}")}
+        return None
 
     def read(self, schema: str) -> DataFrame:
         """The committed content, or an empty table of ``schema`` before the first commit."""
@@ -112,8 +105,9 @@ class KeyedTable:
     combines them with the batch, writes those buckets to a new folder and
     commits the updated map in one commit record, so its cost follows the
     batch rather than the table, and a stop before the record leaves the
-    previous version whole. The bucket count is chosen when the table is
-    created (or given) and kept in its commit records.
+    previous version whole. Buckets hold about ``ROWS_PER_BUCKET`` rows: when
+    they have grown to twice that, a merge deals the whole table into more of
+    them, which happens once per doubling.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "row_key", buckets: int | None = None):
@@ -123,11 +117,6 @@ class KeyedTable:
         stored = self.log.meta().get("bucket_count")
         self.buckets = stored or buckets
 
-    def _size_for(self, rows: DataFrame) -> int:
-        """Bucket count for a new table: about ``ROWS_PER_BUCKET`` rows each, from its first batch."""
-        n = rows.count()
-        return max(1, min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET)))
-
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
@@ -149,7 +138,7 @@ class KeyedTable:
     def touched(self, rows: DataFrame) -> list[int]:
         """The buckets holding the keys of ``rows`` (at most ``buckets`` numbers)."""
         if self.buckets is None:
-            self.buckets = self._size_for(rows)
+            return []
         return sorted(r["bucket"] for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
 
     def merge(self, batch: DataFrame, combine, schema: str, meta: dict | None = None) -> int:
@@ -161,12 +150,17 @@ class KeyedTable:
         """
         columns = [c.split()[0] for c in schema.split(",")]
         rows = batch.select(*columns)
-        if self.buckets is None:
-            self.buckets = self._size_for(rows)
-        touched = self.touched(rows)
-        merged = combine(self.read(schema, touched).unionByName(rows))
-        out = merged.withColumn("bucket", self.bucket()).repartition(max(1, len(touched)), "bucket")
-        mapping = self._map()
+        total = self.read(schema).count() + rows.count()
+        mapping, grown = self._map(), self.buckets is None or total > 2 * ROWS_PER_BUCKET * self.buckets
+        stored = self.read(schema) if grown else None
+        if grown:
+            self.buckets, mapping = max(self.buckets or 1, -(-total // ROWS_PER_BUCKET)), {}
+        touched = self.touched(rows if stored is None else stored.unionByName(rows))
+        merged = combine((self.read(schema, touched) if stored is None else stored).unionByName(rows))
+        # Several tasks write a bucket that holds more rows than one should.
+        writers = -(-total // (self.buckets * ROWS_PER_TASK))
+        out = merged.withColumn("bucket", self.bucket()).repartition(
+            max(1, len(touched) * writers), "bucket", F.pmod(F.xxhash64(F.lit("writer"), self.key), F.lit(max(1, writers))))
 
         def record(folder: str) -> dict:
             return {**(meta or {}), "bucket_count": self.buckets,

@@ -13,6 +13,7 @@ from avis.plans.opinion import feed, labelled
 from avis.plans.params import window_bounds
 from avis.sources import cells as cell_store
 from avis.sources import export as text_export
+from avis.sources import snapshots
 from avis.sources.lexicon import read_lexicon
 from avis.sources.snapshots import KeyedTable, SnapshotTable
 from avis.sources.tables import newest_versions
@@ -162,3 +163,21 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(changed) == 1
     got = {r.row_key: r.text for r in table.read(schema).collect()}
     assert len(got) == 200 and got["k007"] == "u" and got["k008"] == "t"
+
+
+def test_keyed_table_grows_with_its_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_BUCKET", 1000)
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 250)
+    root, schema = os.path.join(scratch, "growing"), "row_key string, version long"
+
+    def rows(n: int):
+        return spark.range(n).select(F.col("id").cast("string").alias("row_key"), F.lit(n).cast("long").alias("version"))
+
+    for n in (10, 9000):
+        KeyedTable(spark, root).merge(rows(n), newest_versions, schema)
+    table = KeyedTable(spark, root)
+    assert table.buckets == 10
+    assert table.read(schema).count() == 9000
+    assert table.read(schema).where("version = 9000").count() == 9000
+    files = {r[0] for r in table.read(schema).select(F.input_file_name()).distinct().collect()}
+    assert len(files) > table.buckets
