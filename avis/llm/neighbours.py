@@ -52,8 +52,8 @@ def _ones(x: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     """The nearest ``degree`` other rows of every row."""
     norms, out = (vectors ** 2).sum(1), []
-    for start in range(0, len(vectors), 1024):
-        block = vectors[start:start + 1024]
+    for start in range(0, len(vectors), 256):
+        block = vectors[start:start + 256]
         distance = norms - 2 * block @ vectors.T
         distance[np.arange(len(block)), np.arange(start, start + len(block))] = np.inf
         out.append(np.argpartition(distance, degree - 1, axis=1)[:, :degree])

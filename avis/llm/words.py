@@ -24,11 +24,12 @@ _tables: dict[tuple[str, str], object] = {}
 def kept(kind: str, key: str, make: Callable[[], object]) -> object:
     """An object that outlives a task in its Python worker.
 
-    The two used last are kept; ``key`` names the model or vocabulary.
+    ``key`` names the model or vocabulary. The two of one kind used last are
+    kept; another kind replaces them.
     """
     found = _tables.pop((kind, key), None)
     if found is None:
-        while len(_tables) > 1:
+        while len(_tables) > 1 or any(other != kind for other, _ in _tables):
             del _tables[next(iter(_tables))]
         found = make()
     _tables[kind, key] = found
