@@ -27,6 +27,8 @@ SPACE = "▁"
 NEVER = float("inf")
 # Words up to this length keep their agenda in a list, longer ones in a heap.
 SHORT = 64
+# Words that a Python worker remembers, at about 400 bytes each.
+KNOWN = 900_000
 _RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -117,7 +119,7 @@ class Encoder(dict):
 
     def __init__(self, model: bytes):
         self.vocabulary = Vocabulary(model)
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
         self.decoded: dict[str, str] = {}
         self.unchecked: dict[str, list[int]] = {}
         self.wrong: set[str] = set()
@@ -126,7 +128,7 @@ class Encoder(dict):
         ids = self.unchecked[word] = []
         for part in self.vocabulary.parts(SPACE + word):
             if part not in self.parts:
-                self.parts[part] = self.vocabulary.encode(part)
+                self.parts[part] = tuple(self.vocabulary.encode(part))
             ids += self.parts[part]
         self.decoded[word] = self.vocabulary.decode(ids)
         self[word] = found = " ".join(map(str, ids))
@@ -147,7 +149,7 @@ class Encoder(dict):
     def __call__(self, texts: list[str]) -> list[tuple[str, int, str, bool]]:
         """Per text: ids in decimal with the end id, their number, the decoded
         text, and whether the library agrees on all of its words."""
-        if len(self) > W.MAX_WORDS:
+        if len(self) > KNOWN:
             for known in (self, self.parts, self.decoded, self.wrong):
                 known.clear()
         end, words, out = str(self.vocabulary.end), [], []

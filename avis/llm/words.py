@@ -16,7 +16,7 @@ import numpy as np
 # Characters handled at once and words remembered, which bound a worker's
 # memory whatever the length of a text or the number of its words.
 SLICE_CHARS = 2_000_000
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
 
 _tables: dict[tuple[str, str], object] = {}
 
