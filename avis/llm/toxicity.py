@@ -28,6 +28,14 @@ DISCOUNT = 0.9
 # sample is bounded because the model is broadcast.
 SAMPLE = 750
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Characters dropped at both ends of a word.
+AROUND = "\"'.,;:!?()[]{}<>|*#$%&-_~"
+
+
+def bare(word: Column) -> Column:
+    """``word`` as :func:`spelling` reads it, so that counts can be merged before."""
+    inner = F.btrim(F.lower(word), F.lit(AROUND))
+    return F.when(inner == "", F.left(word, F.lit(1))).otherwise(inner)
 
 
 def spelling(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -36,8 +44,8 @@ def spelling(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Letters are lower-cased; other characters around the word are dropped
     when it has letters.
     """
-    bare = [w.lower().strip("\"'.,;:!?()[]{}<>|*#$%&-_~") or w[:1] for w in words]
-    return W.code_points(["\x01" * (ORDER - 1) + w + "\x02" for w in bare])
+    inner = (w.lower().strip(AROUND) or w[:1] for w in words)
+    return W.code_points(["\x01" * (ORDER - 1) + w + "\x02" for w in inner])
 
 
 def places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +91,10 @@ def _level(gram: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[Ta
     return Table(keys, probability, 0.0), Table(seen, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
 
 
-def count_models(words: list[str], counts: np.ndarray, toxic: np.ndarray) -> tuple[Table, Table]:
+def count_models(words: list[str], counts: np.ndarray) -> tuple[Table, Table]:
     """Log-likelihood differences of the two classes' models.
 
+    ``counts`` has each word's number in ordinary and in toxic text.
     The first table has them by sequence of ``ORDER`` characters. A sequence
     that neither class has seen gets both classes' backoff weights times the
     same shared probability, so its difference depends on its context alone;
@@ -103,7 +112,10 @@ def count_models(words: list[str], counts: np.ndarray, toxic: np.ndarray) -> tup
         longer = np.unique(sequences(codes, kinds, k + 1), return_index=True)[1]
         probability, backoff = _level(own[longer], context[longer], np.ones(len(longer)))
         p = probability(own) + backoff(context) * p
-    by_class = [_level(full[of], before[of], counts[word[of]]) for of in (toxic[word] == 0, toxic[word] == 1)]
+    by_class = []
+    for own in counts.T:
+        of = own[word] > 0
+        by_class.append(_level(full[of], before[of], own[word[of]]))
     known = np.unique(before)
     logs = [(np.log(a(seen) + b(before[first]) * p), np.log(b(known))) for a, b in by_class]
     return Table(seen, logs[1][0] - logs[0][0], np.nan), Table(known, logs[1][1] - logs[0][1], 0.0)
@@ -177,13 +189,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     labels = labels.select("doc_id", F.col("toxic").cast("string").alias("label")).where("label in ('0', '1')")
     rows = samples.labelled(docs, labels, sample)
     rows = rows.select((F.col("label") == "1").cast("int").alias("toxic"), "half", "text").persist()
+    numbers = [F.count_if(F.expr(f"half = {half} and toxic = {toxic}")).alias(f"in_{half}_{toxic}")
+               for half in (0, 1) for toxic in (0, 1)]
     counted = (rows.select("half", "toxic", F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''")
-               .groupBy("half", "toxic", "word").count().toArrow().to_pandas().sort_values(["toxic", "word", "half"]))
+               .groupBy(bare(F.col("word")).alias("word")).agg(*numbers).toArrow().to_pandas().sort_values("word"))
+    words, by_half = counted["word"].to_numpy(), counted.drop(columns="word").to_numpy(float).reshape(-1, 2, 2)
 
-    def counting(half: pd.DataFrame) -> ToxicityModel:
-        return ToxicityModel(count_models(list(half["word"]), half["count"].to_numpy(float), half["toxic"].to_numpy()))
+    def counting(*halves: int) -> ToxicityModel:
+        counts = by_half[:, halves].sum(1)
+        used = counts.any(1)
+        return ToxicityModel(count_models(list(words[used]), counts[used]))
 
-    crossed = rows.sparkSession.sparkContext.broadcast([counting(counted[counted["half"] != k]) for k in (0, 1)])
+    crossed = rows.sparkSession.sparkContext.broadcast([counting(1), counting(0)])
 
     def features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -193,7 +210,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
 
     held = rows.mapInPandas(features, "toxic int, x array<double>").toArrow().to_pandas()
     rows.unpersist()
-    model = counting(counted)
+    model = counting(0, 1)
     if held["toxic"].nunique() == 2:
         held = held.assign(order=held["x"].map(tuple)).sort_values(["toxic", "order"])
         model.weights = logistic(np.array(held["x"].tolist()), held["toxic"].to_numpy(float))

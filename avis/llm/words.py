@@ -103,4 +103,4 @@ def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All words' characters in one array, and each word's length."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     joined = "".join(words).encode("utf-32-le", "surrogatepass")
-    return np.frombuffer(joined, np.uint32).astype(np.uint64), lengths
+    return np.frombuffer(joined, np.uint32), lengths
