@@ -19,6 +19,9 @@ STRICT_INTEGER = r"\A-?[0-9]+\z"
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# The first millisecond of year 1 and the last of year 9999, UTC.
+FIRST_DATED_MS = -62_135_596_800_000
+LAST_DATED_MS = 253_402_300_799_999
 
 DATE_LAYOUT = "yyyy/MM/dd HH:mm:ss"
 
@@ -65,16 +68,31 @@ def orientation(score: Column | str = "score") -> Column:
             .otherwise(F.lit("neutral")))
 
 
+def dated(ms: Column | str = "date_ms") -> Column:
+    """Whether an epoch-millisecond value lies in the years 1 to 9999; never null.
+
+    Values outside (such as nanoseconds stored by mistake) have no calendar
+    date, and reports by date leave them out like missing ones.
+    """
+    return F.coalesce(col_of(ms).between(FIRST_DATED_MS, LAST_DATED_MS), F.lit(False))
+
+
 def utc_day(ms: Column | str = "date_ms") -> Column:
-    """UTC calendar date of an epoch-millisecond value, independent of the session zone."""
+    """UTC calendar date of an epoch-millisecond value, independent of the session zone.
+
+    Null where :func:`dated` is false.
+    """
     m = col_of(ms)
-    return F.date_from_unix_date(F.floor(m / F.lit(MS_PER_DAY)).try_cast("int"))
+    return F.when(dated(m), F.date_from_unix_date(F.floor(m / F.lit(MS_PER_DAY)).try_cast("int")))
 
 
 def utc_hour(ms: Column | str = "date_ms") -> Column:
-    """Start of the UTC hour holding an epoch-millisecond value, as a timestamp."""
+    """Start of the UTC hour holding an epoch-millisecond value, as a timestamp.
+
+    Null where :func:`dated` is false.
+    """
     m = col_of(ms)
-    return F.timestamp_millis(m - F.pmod(m, F.lit(MS_PER_HOUR)))
+    return F.when(dated(m), F.timestamp_millis(m - F.pmod(m, F.lit(MS_PER_HOUR))))
 
 
 def local_to_epoch_millis(text: Column | str, tz: Column | str,

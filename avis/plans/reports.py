@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from avis.functions.columns import is_french, utc_day, utc_hour
+from avis.functions.columns import dated, is_french, utc_day, utc_hour
 from avis.operators import scoring
 from avis.operators.counts import count_orientations
 from avis.operators.filters import selection
@@ -46,7 +46,7 @@ def _count_labels(df: DataFrame, *keys) -> DataFrame:
 
 def opinion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``day, orientation, n``: daily counts over all dated comments."""
-    lab = labelled_comments(spark, tables_dir).where(F.col("date_ms").isNotNull())
+    lab = labelled_comments(spark, tables_dir).where(dated("date_ms"))
     return count_orientations(lab.withColumn("day", utc_day("date_ms")), "day")
 
 
@@ -54,7 +54,7 @@ def opinion_by_hour(spark: SparkSession, tables_dir: str,
                     thread_id: int = DEBATE_THREAD) -> DataFrame:
     """``hour, orientation, n`` within one thread (newest versions only)."""
     rows = feed(spark, tables_dir, (*SCORING_COLUMNS, "thread_id"))
-    in_thread = newest_where(rows, (F.col("thread_id") == thread_id) & F.col("date_ms").isNotNull())
+    in_thread = newest_where(rows, (F.col("thread_id") == thread_id) & dated("date_ms"))
     lab = labelled(in_thread, read_lexicon(spark, tables_dir))
     return count_orientations(lab.withColumn("hour", utc_hour("date_ms")), "hour")
 
@@ -101,7 +101,7 @@ def keyword_daily_opinion(spark: SparkSession, tables_dir: str,
     grouping key (keyword, day) is small and partial counts are combined
     map-side, so a busy day or topic never lands in one task.
     """
-    lab = labelled_comments(spark, tables_dir).where(F.col("date_ms").isNotNull())
+    lab = labelled_comments(spark, tables_dir).where(dated("date_ms"))
     kws = F.array(*[F.lit(k) for k in keywords])
     hits = lab.select(utc_day("date_ms").alias("day"), "orientation",
                       F.explode(F.filter(kws, lambda k: F.col("text").contains(k))).alias("keyword"))
@@ -118,7 +118,7 @@ def rolling_net_opinion(spark: SparkSession, tables_dir: str, days: int = 7,
     then spread to the ``days`` calendar days whose window holds it, so the
     window becomes an equi-join on day rather than a range join.
     """
-    lab = labelled_comments(spark, tables_dir).where(F.col("date_ms").isNotNull())
+    lab = labelled_comments(spark, tables_dir).where(dated("date_ms"))
     daily = (lab.groupBy(utc_day("date_ms").alias("day"))
              .agg(F.count_if(F.col("orientation") == "positive").alias("positive"),
                   F.count_if(F.col("orientation") == "negative").alias("negative")))
@@ -205,9 +205,9 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, late_ms: int = MS_
     rows = feed(spark, tables_dir, ("date_ms",))
     per_key = rows.groupBy("row_key").agg(F.max_by("date_ms", "version").alias("date_ms"),
                                           F.min("version").alias("arrival"))
-    dated = (per_key.where(F.col("date_ms").isNotNull())
+    known = (per_key.where(dated("date_ms"))
              .withColumn("delay", F.col("arrival") - F.col("date_ms")))
-    return dated.groupBy(utc_day("date_ms").alias("day")).agg(
+    return known.groupBy(utc_day("date_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("delay") > late_ms).alias("late"),
         F.max("delay").alias("max_delay_ms"))
@@ -232,7 +232,7 @@ def edit_opinion_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """``day, authors``: HyperLogLog++ estimate of distinct named authors per day."""
-    c = read_comments(spark, tables_dir, ("date_ms", "author")).where(F.col("date_ms").isNotNull())
+    c = read_comments(spark, tables_dir, ("date_ms", "author")).where(dated("date_ms"))
     return c.groupBy(utc_day("date_ms").alias("day")).agg(
         F.approx_count_distinct("author", rsd).cast("double").alias("authors"))
 

@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avis.plans.opinion import SCORING_COLUMNS, feed, labelled
+from avis.plans.opinion import feed, labelled
 from avis.session import shared_dir
 from avis.sources.lexicon import read_lexicon
-from avis.sources.tables import newest_versions
+from avis.sources.tables import newest_versions, read_comments
 
 # Rounds after which pointer doubling has covered any tree of up to 2**62
 # comments deep; a loop that reaches it has met a broken invariant.
@@ -29,11 +29,16 @@ MAX_ROUNDS = 64
 
 
 def parent_links(comments: DataFrame) -> DataFrame:
-    """``row_key, parent``: the parent if ``reply_to`` names an existing comment, else null."""
+    """``row_key, parent``: the parent if ``reply_to`` names an existing comment, else null.
+
+    Only replies are joined. Most comments answer none, and a join on their
+    null ``reply_to`` would send them all to one task.
+    """
     keys = comments.select(F.col("row_key").alias("parent"))
-    return (comments.select("row_key", "reply_to")
-            .join(keys, F.col("reply_to") == F.col("parent"), "left")
-            .select("row_key", "parent"))
+    replies = (comments.where(F.col("reply_to").isNotNull()).select("row_key", "reply_to")
+               .join(keys, F.col("reply_to") == F.col("parent"), "left").select("row_key", "parent"))
+    starts = comments.where(F.col("reply_to").isNull()).select("row_key", F.lit(None).cast("string").alias("parent"))
+    return replies.unionByName(starts)
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -95,20 +100,23 @@ def subtree_totals(links: DataFrame, own: DataFrame, measures: list[str]) -> Dat
         rounds += 1
         if rounds > MAX_ROUNDS:
             raise RuntimeError("subtree sums did not converge")
-        below = (state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("row_key"))
+        climbing = state.where(F.col("up").isNotNull())
+        below = (climbing.groupBy(F.col("up").alias("row_key"))
                  .agg(*[F.sum(m).alias(f"_add_{m}") for m in measures]))
-        ups = state.select(F.col("row_key").alias("_k"), F.col("up").alias("_up"))
+        # Comments whose ancestor has none itself drop out here and get a null ``up``.
+        ups = climbing.select(F.col("row_key").alias("_k"), F.col("up").alias("_up"))
+        higher = climbing.select("row_key", "up").join(ups, F.col("up") == F.col("_k")).select("row_key", "_up")
         state = _cut(
             state.join(below, "row_key", "left")
-            .join(ups, F.col("up") == F.col("_k"), "left")
+            .join(higher, "row_key", "left")
             .select("row_key", F.col("_up").alias("up"),
                     *[(F.col(m) + F.coalesce(F.col(f"_add_{m}"), F.lit(0))).alias(m)
                       for m in measures]))
     return state.drop("up")
 
 
-def comments_with_links(spark: SparkSession, tables_dir: str, columns=()) -> DataFrame:
-    return newest_versions(feed(spark, tables_dir, ("reply_to", *columns)))
+def comments_with_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return newest_versions(feed(spark, tables_dir, ("reply_to",)))
 
 
 def thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,13 +128,13 @@ def thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def thread_subtree_opinion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``row_key, size, positive, negative`` of the reply subtree each comment starts.
 
-    Comments in or below a reply cycle are left out.
+    Comments in or below a reply cycle are left out. Links are found without
+    the texts, which only the scoring reads.
     """
-    comments = comments_with_links(spark, tables_dir, SCORING_COLUMNS)
-    links = _cut(parent_links(comments))
+    links = _cut(parent_links(comments_with_links(spark, tables_dir)))
     depths = reply_depths(links)
     rooted = links.join(depths.where(F.col("depth").isNotNull()).select("row_key"), "row_key", "left_semi")
-    lab = labelled(comments.select("row_key", "text", "lang"), read_lexicon(spark, tables_dir))
+    lab = labelled(read_comments(spark, tables_dir, ("text", "lang")), read_lexicon(spark, tables_dir))
     own = lab.select("row_key", F.lit(1).cast("long").alias("size"),
                      (F.col("orientation") == "positive").cast("long").alias("positive"),
                      (F.col("orientation") == "negative").cast("long").alias("negative"))
