@@ -1,10 +1,10 @@
 """Toxicity scores from class-conditional Kneser-Ney character models.
 
 Two models of how words are spelled, one of toxic and one of ordinary
-labelled documents, share their backoff counts. A word's evidence is the
-difference of its log-likelihoods under both, so an insult met once, or a new
-ending of a known stem, still counts, while a spelling neither class knows is
-judged alike by both. A document's score comes from its length-normalised
+labelled documents, share backoff counts taken over the whole corpus. A word's evidence
+is the difference of its log-likelihoods under both, so an insult met once, or
+a new ending of a known stem, still counts, while a spelling neither class
+knows is judged alike by both. A document's score comes from its length-normalised
 difference, over the whole text and over its most toxic words.
 """
 
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from avis.llm import samples
 from avis.llm import words as W
+from avis.llm.storage import stored
 
 ORDER = 9
 DISCOUNT = 0.9
+# Probability of a character before anything is counted.
+LEAST = 1e-5
 # Labelled documents that fit the model: about twice as many of each class. The
 # sample is bounded because the model is broadcast.
 SAMPLE = 750
@@ -91,10 +94,11 @@ def _level(gram: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[Ta
     return Table(keys, probability, 0.0), Table(seen, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
 
 
-def count_models(words: list[str], counts: np.ndarray) -> tuple[Table, Table]:
+def count_models(words: list[str], counts: np.ndarray, shared: Table) -> tuple[Table, Table]:
     """Log-likelihood differences of the two classes' models.
 
-    ``counts`` has each word's number in ordinary and in toxic text.
+    ``counts`` has each word's number in ordinary and in toxic text, ``shared``
+    the probability of each sequence to which both classes back off.
     The first table has them by sequence of ``ORDER`` characters. A sequence
     that neither class has seen gets both classes' backoff weights times the
     same shared probability, so its difference depends on its context alone;
@@ -106,12 +110,7 @@ def count_models(words: list[str], counts: np.ndarray) -> tuple[Table, Table]:
         return Table(ends, ends, 0.0), Table(ends, ends, 0.0)
     full, before = sequences(codes, ends, ORDER), sequences(codes, ends - 1, ORDER - 1)
     seen, first = np.unique(full, return_index=True)
-    kinds, p = ends[first], np.full(len(seen), 1e-5)
-    for k in range(1, ORDER):
-        own, context = sequences(codes, kinds, k), sequences(codes, kinds - 1, k - 1)
-        longer = np.unique(sequences(codes, kinds, k + 1), return_index=True)[1]
-        probability, backoff = _level(own[longer], context[longer], np.ones(len(longer)))
-        p = probability(own) + backoff(context) * p
+    p = shared(seen)
     by_class = []
     for own in counts.T:
         of = own[word] > 0
@@ -121,6 +120,63 @@ def count_models(words: list[str], counts: np.ndarray) -> tuple[Table, Table]:
     return Table(seen, logs[1][0] - logs[0][0], np.nan), Table(known, logs[1][1] - logs[0][1], 0.0)
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` the sorted array ``known`` holds."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
+    """Kneser-Ney probabilities, over the words of all ``docs``, of the
+    sequences of ``ORDER`` characters that ``words`` have.
+
+    A shorter sequence counts once for each character that stands before it
+    anywhere in the corpus. Executors count them over every distinct word;
+    only the numbers of sequences and contexts that ``words`` have, which
+    the labelled sample bounds, come back, one length at a time.
+    """
+    codes, lengths = spelling(words)
+    ends, _ = places(lengths)
+    if not len(ends):
+        return Table(ends.astype(np.uint64), ends.astype(float), LEAST)
+    seen, first = np.unique(sequences(codes, ends, ORDER), return_index=True)
+    ends, p = ends[first], np.full(len(seen), LEAST)
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        [(np.unique(sequences(codes, ends, k)), np.unique(sequences(codes, ends - 1, k - 1))) for k in range(1, ORDER)])
+
+    def found(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            codes, lengths = spelling(list(part["word"]))
+            ends, _ = places(lengths)
+            for k, (sequence, context) in enumerate(wanted.value, 1):
+                at = ends[among(sequences(codes, ends - 1, k - 1), context)]
+                longer, first = np.unique(sequences(codes, at, k + 1), return_index=True)
+                own = sequences(codes, at[first], k)
+                yield pd.DataFrame({"size": k, "longer": longer.view(np.int64), "own": own.view(np.int64),
+                                    "context": sequences(codes, at[first] - 1, k - 1).view(np.int64),
+                                    "wanted": among(own, sequence)})
+
+    every = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''").distinct()
+    counted = stored(every.select(bare(F.col("word")).alias("word")).mapInPandas(
+        found, "size int, longer long, own long, context long, wanted boolean").distinct()
+        .groupBy("size", "context", "own", "wanted").agg(F.count("*").alias("n")), "continuations")
+
+    def numbers(rows: DataFrame) -> list[np.ndarray]:
+        """Columns of ``rows``, whose first holds hashes, in their order."""
+        hashes, *rest = (column.to_numpy() for column in rows.toArrow().columns)
+        order = np.argsort(hashes.view(np.uint64))
+        return [hashes.view(np.uint64)[order], *(column[order] for column in rest)]
+
+    for k in range(1, ORDER):
+        of_size = counted.where(F.col("size") == k)
+        contexts, totals, kinds = numbers(of_size.groupBy("context").agg(F.sum("n"), F.count("*")))
+        own, n = numbers(of_size.where("wanted").select("own", "n"))
+        context = sequences(codes, ends - 1, k - 1)
+        backoff = Table(contexts, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
+        p = (np.maximum(Table(own, n, 0)(sequences(codes, ends, k)) - DISCOUNT, 0) / Table(contexts, totals, 1)(context)
+             + backoff(context) * p)
+    return Table(seen, p, LEAST)
+
+
 FEATURES = 5
 
 
@@ -182,7 +238,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     About ``2 * sample`` documents of each class are used, drawn by a hash of
-    their id. Scores are calibrated on each half of them with models that
+    their id; the backoff counts cover all ``docs``. Scores are calibrated on each half of them with models that
     counted the other half; the final models count both. Null texts and null
     labels are left out. Without both classes every score is 0.
     """
@@ -195,10 +251,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
                .groupBy(bare(F.col("word")).alias("word")).agg(*numbers).toArrow().to_pandas().sort_values("word"))
     words, by_half = counted["word"].to_numpy(), counted.drop(columns="word").to_numpy(float).reshape(-1, 2, 2)
 
+    shared = shared_probabilities(docs, list(words))
+
     def counting(*halves: int) -> ToxicityModel:
         counts = by_half[:, halves].sum(1)
         used = counts.any(1)
-        return ToxicityModel(count_models(list(words[used]), counts[used]))
+        return ToxicityModel(count_models(list(words[used]), counts[used], shared))
 
     crossed = rows.sparkSession.sparkContext.broadcast([counting(1), counting(0)])
 

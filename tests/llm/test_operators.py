@@ -274,3 +274,30 @@ def test_broken_pages_render(page):
 def test_pages_with_nulls(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x")], "page_id long, html string")
     assert [r[0] for r in rows.select(html_text.page_text("html")).collect()] == [None, "", "x"]
+
+
+def test_shared_backoff_equals_counting_every_word(spark):
+    rows = [(i, prose(i, 40, "ka lo mi")) for i in range(20)] + [(99, None), (100, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words = sorted(set(prose(3, 40, "ka lo mi").split())) + ["unseen"]
+    marks = "\x01" * (toxicity.ORDER - 1)
+    corpus = {marks + w + "\x02" for _, text in rows for w in (text or "").split()}
+    grams = {k: {w[i - k:i] for w in corpus for i in range(len(marks) + 1, len(w) + 1)}
+             for k in range(1, toxicity.ORDER + 1)}
+
+    def brute(sequence: str, k: int) -> float:
+        if k == 0:
+            return toxicity.LEAST
+        own, lower = sequence[-k:], brute(sequence, k - 1)
+        after = Counter(g[1:] for g in grams[k + 1] if g[1:-1] == own[:-1])
+        if not after:
+            return lower
+        total = sum(after.values())
+        return (max(after[own] - toxicity.DISCOUNT, 0) + min(total, toxicity.DISCOUNT * len(after)) * lower) / total
+
+    codes, lengths = toxicity.spelling(words)
+    ends, _ = toxicity.places(lengths)
+    got = toxicity.shared_probabilities(docs, words)(toxicity.sequences(codes, ends, toxicity.ORDER))
+    spelled = [marks + w + "\x02" for w in words]
+    want = [brute(w[:i], toxicity.ORDER - 1) for w in spelled for i in range(len(marks) + 1, len(w) + 1)]
+    assert np.allclose(got, want)
