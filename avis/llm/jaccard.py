@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +38,13 @@ def bands(similarity: float = SIMILAR[0] / SIMILAR[1], recall: float = RECALL, r
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64,
-                       len(words))
-
-
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams of ``texts`` in a row, and how many each has.
 
     Words are runs of characters other than white space. A text with fewer
     words than an n-gram has one of all its words; one without words, none.
     """
-    table = W.kept("word hashes", "", lambda: W.WordValues(_hashes))
-    hashes, counts = table([t.split() for t in texts])
+    hashes, counts = W.hashed(texts)
     sizes = np.where(counts, np.maximum(counts - WORDS + 1, 1), 0)
     starts = np.repeat(np.cumsum(counts) - counts, sizes) + np.arange(sizes.sum()) - np.repeat(
         np.cumsum(sizes) - sizes, sizes)

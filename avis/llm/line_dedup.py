@@ -1,45 +1,86 @@
 """Removal of passages that an earlier document already has, by alignment.
 
-Runs of whole lines that hold enough words to matter are hashed, and a
-document is paired with the first one that has the same run, so a passage
-shared by any number of documents gives one pair for each. The two documents'
-lines are aligned by patience diff, and aligned common blocks are deleted from
-the later one. The first document that holds a passage always keeps it.
+Passages repeat inside paragraphs as well as in lines of their own, so texts
+are laid out anew in short lines that end where their words say, wherever a
+passage stands. Hashes of chosen stretches of words pair a document with the
+first one that has the same stretch, so a passage shared by any number of
+documents gives one pair for each. The two documents' lines are aligned by
+patience diff, aligned blocks are extended to the first differing words, and
+those long enough are deleted from the later document. The first document that
+holds a passage always keeps it.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from avis.llm import words as W
 from avis.llm.storage import stored
 
-# Words that a repeated block of lines must have to be deleted.
+# Words that a repeated passage must have to be deleted.
 MIN_WORDS = 50
-# Copies of each earlier document's lines, which divide the many documents
-# that may be compared with one.
-SALTS = 32
+# Words of a stretch by which documents find each other.
+STRETCH = 24
+# A line has so many words on average.
+LINE_WORDS = 6
+# Documents compared with one copy of an earlier document. One that more
+# share passages with is copied for each so many.
+PER_COPY = 64
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        values = values * _ODD
+    return values ^ (values >> np.uint64(29))
+
+
+def joined(values: np.ndarray, width: int, combine) -> np.ndarray:
+    """``combine`` over every ``width`` consecutive ``values``, by doubling."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = combine(values[:len(values) - step], values[step:])
+        have += step
+    return values
+
+
+def stretches(words: np.ndarray, least: int = MIN_WORDS) -> np.ndarray:
+    """Hashes of some stretches of ``words``.
+
+    Of all that begin in a passage of ``least`` words and end in it, the one
+    with the lowest hash is among them, so two texts with a common passage
+    have a common hash.
+    """
+    if len(words) < least:
+        return np.zeros(0, np.int64)
+    whole = joined(mixed(words.astype(np.uint64)), STRETCH, lambda a, b: mixed(a ^ (b >> np.uint64(1))))
+    return np.unique(joined(whole, least - STRETCH + 1, np.minimum)).view(np.int64)
+
 
+def lines(words: np.ndarray) -> tuple[list[int], list[int]]:
+    """Where each line of ``words`` starts (and the last one ends), and their hashes.
 
-def runs(hashes: list[int], words: list[int], least: int = MIN_WORDS) -> list[int]:
-    """A hash for each shortest run of lines with ``least`` words, by its start."""
-    out, end, total = [], 0, 0
-    for start, own in enumerate(words):
-        while end < len(words) and total < least:
-            total += words[end]
-            end += 1
-        if total < least:
-            break
-        out.append(hash(tuple(hashes[start:end])))
-        total -= own
-    return out
+    Whether a line ends between two words depends on these two alone.
+    """
+    if not len(words):
+        return [0], []
+    own = mixed(words.astype(np.uint64) + np.uint64(1))
+    ends = mixed(own[:-1] ^ (own[1:] >> np.uint64(1))) % np.uint64(LINE_WORDS) == 0
+    starts = np.concatenate([[0], np.flatnonzero(ends) + 1])
+    sizes = np.diff(np.append(starts, len(words)))
+    place = np.arange(len(words)) - np.repeat(starts, sizes)
+    hashes = np.add.reduceat(mixed(own ^ mixed(place.astype(np.uint64) + np.uint64(1))), starts)
+    return [*starts.tolist(), len(words)], hashes.tolist()
 
 
 def aligned(first: list[int], second: list[int]) -> list[tuple[int, int]]:
@@ -88,72 +129,103 @@ def longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def repeated_blocks(earlier: list[int], later: list[int], words: list[int], least: int = MIN_WORDS) -> list[int]:
-    """Places of ``later``'s lines inside common blocks of ``least`` words.
+def repeated_spans(earlier: np.ndarray, later: np.ndarray, least: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Spans of ``later``'s words that ``earlier`` has too, ``least`` words or longer.
 
-    Alignment keeps the order of lines, so it is repeated on what is left
-    until it finds no further block: passages may have changed places.
+    Alignment keeps the order of lines, so it is repeated without the lines
+    found until it finds no further passage: passages may have changed places.
     """
-    left, out = list(range(len(later))), []
+    (starts, first), (later_starts, second) = lines(earlier), lines(later)
+    a, b = earlier.tolist(), later.tolist()
+    out = []
     while True:
-        block, found, last = [], [], None
-        for i, j in [*aligned(earlier, [later[k] for k in left]), (-9, -9)]:
-            if last != (i - 1, j - 1):
-                if sum(words[k] for k in block) >= least:
-                    found += block
+        found, block = [], []
+        for pair in [*aligned(first, second), (-9, -9)]:
+            if block and pair != (block[-1][0] + 1, block[-1][1] + 1):
+                i, start = starts[block[0][0]], later_starts[block[0][1]]
+                end = later_starts[block[-1][1] + 1]
+                j = i + end - start
+                while i and start and a[i - 1] == b[start - 1]:
+                    i, start = i - 1, start - 1
+                while j < len(a) and end < len(b) and a[j] == b[end]:
+                    j, end = j + 1, end + 1
+                if end - start >= least:
+                    found.append((start, end))
+                    for _, line in block:
+                        second[line] = -1 - line
                 block = []
-            block.append(left[j]) if i >= 0 else None
-            last = (i, j)
+            block.append(pair)
         if not found:
             return sorted(out)
         out += found
-        gone = set(found)
-        left = [k for k in left if k not in gone]
 
 
-def _lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of each text: its lines that hold words, hashed, with place, length and runs."""
+def without(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words in ``spans``.
+
+    Of the white space around a span, that after it stays if it ends a line,
+    else that before it; none stays at the ends of the text.
+    """
+    words = [m.span() for m in re.finditer(r"\S+", text)]
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([start, end])
+    out, at = [], 0
+    for start, end in merged:
+        before = words[start - 1][1] if start else 0
+        after = words[end][0] if end < len(words) else len(text)
+        out.append(text[at:before])
+        if start and end < len(words):
+            space = text[words[end - 1][1]:after]
+            out.append(space if "\n" in space else text[before:words[start][0]])
+        at = after
+    return "".join([*out, text[at:]])
+
+
+def _read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each text: its words and stretches, hashed."""
     for part in parts:
         rows = []
-        for text in part["text"]:
-            lines = [(i, line.strip(), len(line.split())) for i, line in enumerate(text.split("\n"))]
-            lines = [x for x in lines if x[2]]
-            hashes = [xxhash.xxh64_intdigest(x[1].encode()) - (1 << 63) for x in lines]
-            words = [x[2] for x in lines]
-            rows.append(([x[0] for x in lines], hashes, words, list(dict.fromkeys(runs(hashes, words)))))
-        yield pd.concat([part[["doc"]].reset_index(drop=True),
-                         pd.DataFrame(rows, columns=["places", "lines", "words", "runs"])], axis=1)
+        for texts in W.slices(list(part["text"])):
+            hashes, counts = W.hashed(texts)
+            for words in np.split(hashes.astype(np.uint32), np.cumsum(counts)[:-1]):
+                rows.append((words.view(np.int32), stretches(words)))
+        yield pd.concat([part[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["words", "held"])], axis=1)
 
 
 def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
-        found = [np.asarray(places)[repeated_blocks(list(a), list(b), list(w))] for places, a, b, w in zip(
-            part["places"], part["earlier"], part["lines"], part["words"])]
+        found = [[start << 32 | end for start, end in repeated_spans(a.view(np.uint32), b.view(np.uint32))]
+                 for a, b in zip(part["earlier"], part["words"])]
         yield pd.DataFrame({"doc": part["doc"], "gone": found})
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc, gone)``: per document with repeated passages, the numbers of its
-    lines (from 0) that an earlier document has.
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``(doc, gone)``: per document with repeated passages, the spans of its
+    words that an earlier document has, each as ``start << 32 | end``.
 
     ``doc`` is the document's id and a hash of its text; documents are in the
     order of both. Repeated rows are one document.
     """
-    lines = stored(docs.where("text is not null").select(document_key(docs).alias("doc"), "text").mapInPandas(
-        _lines, "doc string, places array<int>, lines array<long>, words array<int>, runs array<long>"), "lines")
-    held = lines.select("doc", F.explode("runs").alias("run"))
-    first = held.groupBy("run").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where(
-        "earliest != latest")
-    pairs = held.join(first, "run").where("doc != earliest").select("doc", "earliest").distinct()
-    texts = lines.select("doc", "places", "lines", "words").dropDuplicates(["doc"])
-    earlier = texts.join(pairs.select(F.col("earliest").alias("doc")).distinct(), "doc", "left_semi").select(
-        F.col("doc").alias("earliest"), F.col("lines").alias("earlier"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = pairs.join(texts, "doc").withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
-    compared = salted.join(earlier, ["earliest", "salt"]).select(
-        "doc", "places", "lines", "words", "earlier").mapInPandas(_compare, "doc string, gone array<int>")
-    return (compared.select("doc", F.explode("gone").alias("line")).groupBy("doc")
-            .agg(F.collect_set("line").alias("gone")))
+    texts = stored(docs.where("text is not null").select(document_key(docs).alias("doc"), "text").mapInPandas(
+        _read, "doc string, words array<int>, held array<long>").where("size(held) > 0"), "words")
+    held = texts.select("doc", F.explode("held").alias("stretch"))
+    first = held.groupBy("stretch").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where(
+        "earliest != latest").drop("latest")
+    pairs = stored(held.join(first, "stretch").where("doc != earliest").select("doc", "earliest").distinct(), "pairs")
+    copies = pairs.groupBy("earliest").agg(F.ceil(F.count("*") / PER_COPY).cast("int").alias("copies"))
+    texts = texts.select("doc", "words").dropDuplicates(["doc"])
+    earlier = texts.join(copies, F.col("doc") == F.col("earliest")).select(
+        "earliest", F.col("words").alias("earlier"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    dealt = pairs.join(copies, "earliest").withColumn(
+        "copy", F.pmod(F.xxhash64("doc"), F.col("copies")).cast("int") + 1).drop("copies")
+    compared = dealt.join(texts, "doc").join(earlier, ["earliest", "copy"]).select(
+        "doc", "words", "earlier").mapInPandas(_compare, "doc string, gone array<long>")
+    return (compared.select("doc", F.explode("gone").alias("span")).groupBy("doc")
+            .agg(F.collect_set("span").alias("gone")))
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -162,16 +234,21 @@ def document_key(docs: DataFrame) -> Column:
     return F.concat(F.coalesce(number, F.lit("")), F.lit("-"), F.hex(F.xxhash64(docs["text"])))
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    return pd.Series([None if text is None else without(text, [(int(s) >> 32, int(s) & 0xFFFFFFFF) for s in spans])
+                      for text, spans in zip(texts, gone)], dtype=object)
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` without the passages an earlier document has.
 
     All rows and columns stay; a text repeated whole becomes empty. Null and
     empty texts stay as they are.
     """
-    found = stored(repeated_lines(docs.select("doc_id", "text")), "repeated").select(
+    found = stored(repeated_passages(docs.select("doc_id", "text")), "repeated").select(
         F.col("doc").alias("_doc"), F.col("gone").alias("_gone"))
     gone, text = found["_gone"], docs["text"]
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
-    changed = F.when(gone.isNull(), text).otherwise(left).alias("text")
-    joined = docs.join(found, document_key(docs) == found["_doc"], "left")
-    return joined.select(*(changed if c == "text" else docs[c] for c in docs.columns))
+    left = F.coalesce(_without(F.when(gone.isNotNull(), text), gone), text).alias("text")
+    matched = docs.join(found, document_key(docs) == found["_doc"], "left")
+    return matched.select(*(left if c == "text" else docs[c] for c in docs.columns))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import xxhash
 
 # Characters handled at once and words remembered, which bound a worker's
 # memory whatever the length of a text or the number of its words.
@@ -104,3 +105,16 @@ def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     joined = "".join(words).encode("utf-32-le", "surrogatepass")
     return np.frombuffer(joined, np.uint32), lengths
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64,
+                       len(words))
+
+
+def hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and how many each text has.
+
+    Words are runs of characters other than white space.
+    """
+    return kept("word hashes", "", lambda: WordValues(_hashes))([t.split() for t in texts])

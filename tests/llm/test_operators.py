@@ -192,6 +192,30 @@ def test_line_dedup_removes_repeated_passages_from_later_documents(spark, odd, e
     assert line_dedup.remove_repeated(empty).count() == 0
 
 
+def test_line_dedup_finds_passages_inside_lines(spark):
+    passage = prose(1, 55)
+    around = [prose(i, 30, "do ge hu pi") for i in range(10, 18)]
+    docs = spark.createDataFrame(
+        [(0, f"{around[0]} {passage} {around[1]}"), (1, f"{around[2]}\n\n{around[3]} {passage} {around[4]}"),
+         (2, f"{passage} {around[5]}"), (3, f"{around[6]}  {passage}\n{around[7]}"),
+         (4, " ".join(passage.split()[:45]))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated(docs).collect()}
+    assert got == {0: f"{around[0]} {passage} {around[1]}", 1: f"{around[2]}\n\n{around[3]} {around[4]}",
+                   2: around[5], 3: f"{around[6]}\n{around[7]}", 4: " ".join(passage.split()[:45])}
+
+
+def test_repeated_spans_find_every_long_passage():
+    rng = np.random.default_rng(8)
+    for _ in range(100):
+        passages = [rng.integers(0, 1 << 32, rng.integers(55, 120), np.uint32) for _ in range(3)]
+        earlier, later = (np.concatenate([x for i in rng.permutation(3) for x in (
+            rng.integers(0, 1 << 32, rng.integers(1, 40), np.uint32), passages[i])]) for _ in range(2))
+        gone = {k for start, end in line_dedup.repeated_spans(earlier, later) for k in range(start, end)}
+        assert gone == set(np.flatnonzero(np.isin(later, np.concatenate(passages))))
+        shared = [set(line_dedup.stretches(x)) for x in (earlier, later)]
+        assert all(set(line_dedup.stretches(p)) <= shared[0] & shared[1] for p in passages)
+
+
 def test_alignment_keeps_order_and_pairs_equal_lines():
     rng = random.Random(6)
     for _ in range(200):
