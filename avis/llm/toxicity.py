@@ -58,14 +58,18 @@ def places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(real.sum()) + (ORDER - 1) * (word + 1), word
 
 
+def extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Hashes of sequences with one more character before them."""
+    with np.errstate(over="ignore"):
+        value = (hashes ^ characters) * _MIX
+    return value ^ (value >> np.uint64(29))
+
+
 def sequences(codes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the ``size`` characters up to each of ``ends``."""
     value = np.zeros(len(ends), np.uint64)
-    with np.errstate(over="ignore"):
-        for k in range(size):
-            value ^= codes[ends - k]
-            value *= _MIX
-            value ^= value >> np.uint64(29)
+    for k in range(size):
+        value = extended(value, codes[ends - k])
     return value
 
 
@@ -146,14 +150,17 @@ def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
     def found(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             codes, lengths = spelling(list(part["word"]))
-            ends, _ = places(lengths)
-            for k, (sequence, context) in enumerate(wanted.value, 1):
-                at = ends[among(sequences(codes, ends - 1, k - 1), context)]
-                longer, first = np.unique(sequences(codes, at, k + 1), return_index=True)
-                own = sequences(codes, at[first], k)
-                yield pd.DataFrame({"size": k, "longer": longer.view(np.int64), "own": own.view(np.int64),
-                                    "context": sequences(codes, at[first] - 1, k - 1).view(np.int64),
-                                    "wanted": among(own, sequence)})
+            at, _ = places(lengths)
+            own, context = sequences(codes, at, 1), sequences(codes, at, 0)
+            for k, (sequence, contexts) in enumerate(wanted.value, 1):
+                # Where a context is unknown to the sample, longer ones are too.
+                known = among(context, contexts)
+                at, own, context = at[known], own[known], context[known]
+                longer = extended(own, codes[at - k])
+                distinct, first = np.unique(longer, return_index=True)
+                yield pd.DataFrame({"size": k, "longer": distinct.view(np.int64), "own": own[first].view(np.int64),
+                                    "context": context[first].view(np.int64), "wanted": among(own[first], sequence)})
+                own, context = longer, extended(context, codes[at - k])
 
     every = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''").distinct()
     counted = stored(every.select(bare(F.col("word")).alias("word")).mapInPandas(
