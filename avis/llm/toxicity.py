@@ -124,19 +124,15 @@ def count_models(words: list[str], counts: np.ndarray, shared: Table) -> tuple[T
     return Table(seen, logs[1][0] - logs[0][0], np.nan), Table(known, logs[1][1] - logs[0][1], 0.0)
 
 
-def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which ``values`` the sorted array ``known`` holds."""
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
 def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
     """Kneser-Ney probabilities, over the words of all ``docs``, of the
     sequences of ``ORDER`` characters that ``words`` have.
 
     A shorter sequence counts once for each character that stands before it
-    anywhere in the corpus. Executors count them over every distinct word;
-    only the numbers of sequences and contexts that ``words`` have, which
-    the labelled sample bounds, come back, one length at a time.
+    anywhere in the corpus. Executors count them over every distinct word,
+    naming a sequence by its context's number among those of ``words`` and its
+    last character. Only numbers for ``words``, which the labelled sample
+    bounds, come back, one length at a time.
     """
     codes, lengths = spelling(words)
     ends, _ = places(lengths)
@@ -144,43 +140,48 @@ def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
         return Table(ends.astype(np.uint64), ends.astype(float), LEAST)
     seen, first = np.unique(sequences(codes, ends, ORDER), return_index=True)
     ends, p = ends[first], np.full(len(seen), LEAST)
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        [(np.unique(sequences(codes, ends, k)), np.unique(sequences(codes, ends - 1, k - 1))) for k in range(1, ORDER)])
+
+    def named(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return context.astype(np.int64) << 21 | last
+
+    contexts, own = [], []
+    for k in range(1, ORDER):
+        known, at = np.unique(sequences(codes, ends - 1, k - 1), return_inverse=True)
+        contexts.append(known)
+        own.append(named(at, codes[ends]))
+    wanted = docs.sparkSession.sparkContext.broadcast([(c, np.unique(o)) for c, o in zip(contexts, own)])
 
     def found(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             codes, lengths = spelling(list(part["word"]))
             at, _ = places(lengths)
-            own, context = sequences(codes, at, 1), sequences(codes, at, 0)
-            for k, (sequence, contexts) in enumerate(wanted.value, 1):
+            context = sequences(codes, at, 0)
+            for k, (known, asked_for) in enumerate(wanted.value, 1):
                 # Where a context is unknown to the sample, longer ones are too.
-                known = among(context, contexts)
-                at, own, context = at[known], own[known], context[known]
-                longer = extended(own, codes[at - k])
-                distinct, first = np.unique(longer, return_index=True)
-                yield pd.DataFrame({"size": k, "longer": distinct.view(np.int64), "own": own[first].view(np.int64),
-                                    "context": context[first].view(np.int64), "wanted": among(own[first], sequence)})
-                own, context = longer, extended(context, codes[at - k])
+                number = np.minimum(np.searchsorted(known, context), len(known) - 1)
+                is_known = known[number] == context
+                at, context, number = at[is_known], context[is_known], number[is_known]
+                before, name = codes[at - k], named(number, codes[at])
+                first = np.unique(extended(extended(context, codes[at]), before), return_index=True)[1]
+                name = name[first]
+                asked = asked_for[np.minimum(np.searchsorted(asked_for, name), len(asked_for) - 1)] == name
+                yield pd.DataFrame({"sequence": name, "kind": before[first].astype(np.int32) << 5 | k << 1 | asked})
+                context = extended(context, before)
 
     every = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''").distinct()
-    counted = stored(every.select(bare(F.col("word")).alias("word")).mapInPandas(
-        found, "size int, longer long, own long, context long, wanted boolean").distinct()
-        .groupBy("size", "context", "own", "wanted").agg(F.count("*").alias("n")), "continuations")
-
-    def numbers(rows: DataFrame) -> list[np.ndarray]:
-        """Columns of ``rows``, whose first holds hashes, in their order."""
-        hashes, *rest = (column.to_numpy() for column in rows.toArrow().columns)
-        order = np.argsort(hashes.view(np.uint64))
-        return [hashes.view(np.uint64)[order], *(column[order] for column in rest)]
-
+    counted = stored(every.select(bare(F.col("word")).alias("word")).mapInPandas(found, "sequence long, kind int")
+                     .distinct().groupBy("sequence", F.expr("kind & 31").alias("kind")).agg(F.count("*").alias("n")),
+                     "continuations")
     for k in range(1, ORDER):
-        of_size = counted.where(F.col("size") == k)
-        contexts, totals, kinds = numbers(of_size.groupBy("context").agg(F.sum("n"), F.count("*")))
-        own, n = numbers(of_size.where("wanted").select("own", "n"))
-        context = sequences(codes, ends - 1, k - 1)
-        backoff = Table(contexts, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
-        p = (np.maximum(Table(own, n, 0)(sequences(codes, ends, k)) - DISCOUNT, 0) / Table(contexts, totals, 1)(context)
-             + backoff(context) * p)
+        of_size = counted.where(F.expr(f"kind >> 1 = {k}"))
+        by_context = of_size.groupBy(F.shiftright("sequence", 21).alias("context")).agg(F.sum("n"), F.count("*"))
+        number, total, distinct = (column.to_numpy() for column in by_context.toArrow().columns)
+        totals, kinds = np.ones(len(contexts[k - 1])), np.full(len(contexts[k - 1]), 1 / DISCOUNT)
+        totals[number], kinds[number] = total, distinct
+        name, n = (column.to_numpy() for column in of_size.where("kind & 1 = 1").select("sequence", "n").toArrow().columns)
+        order, at = np.argsort(name), own[k - 1] >> 21
+        count = Table(name[order], n[order], 0)(own[k - 1])
+        p = np.maximum(count - DISCOUNT, 0) / totals[at] + np.minimum(1, DISCOUNT * kinds / totals)[at] * p
     return Table(seen, p, LEAST)
 
 
