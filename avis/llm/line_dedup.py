@@ -1,20 +1,16 @@
-"""Removal of passages that an earlier document already has, by alignment.
-
-Passages repeat inside paragraphs as well as in lines of their own, so texts
-are laid out anew in short lines that end where their words say, wherever a
-passage stands. Hashes of chosen stretches of words pair a document with the
-first one that has the same stretch, so a passage shared by any number of
-documents gives one pair for each. The two documents' lines are aligned by
-patience diff, aligned blocks are extended to the first differing words, and
-those long enough are deleted from the later document. The first document that
-holds a passage always keeps it.
+"""Removal of passages that an earlier document already has.
+
+A word goes if it stands in a window of ``MIN_WORDS`` words that an earlier
+document has too, wherever in a line or text either stands. So that not every
+word needs a row, windows in a row that share their lowest stretch of words
+form a block. Blocks are looked up whole first; only where one stretch stands
+in different blocks are windows looked up one by one, and of equal blocks only
+the first document's. Every window has its own first holder, which keeps it.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +24,8 @@ from avis.llm.storage import stored
 
 # Words that a repeated passage must have to be deleted.
 MIN_WORDS = 50
-# Words of a stretch by which documents find each other.
+# Words of a stretch by which blocks find each other.
 STRETCH = 24
-# A line has so many words on average.
-LINE_WORDS = 6
-# Documents compared with one copy of an earlier document. One that more
-# share passages with is copied for each so many.
-PER_COPY = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,110 +45,26 @@ def joined(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def stretches(words: np.ndarray, least: int = MIN_WORDS) -> np.ndarray:
-    """Hashes of some stretches of ``words``.
-
-    Of all that begin in a passage of ``least`` words and end in it, the one
-    with the lowest hash is among them, so two texts with a common passage
-    have a common hash.
-    """
-    if len(words) < least:
-        return np.zeros(0, np.int64)
-    whole = joined(mixed(words.astype(np.uint64)), STRETCH, lambda a, b: mixed(a ^ (b >> np.uint64(1))))
-    return np.unique(joined(whole, least - STRETCH + 1, np.minimum)).view(np.int64)
+def chained(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of every ``width`` consecutive ``words``."""
+    return joined(mixed(words.astype(np.uint64) + np.uint64(1)), width, lambda a, b: mixed(a ^ (b >> np.uint64(1))))
 
 
-def lines(words: np.ndarray) -> tuple[list[int], list[int]]:
-    """Where each line of ``words`` starts (and the last one ends), and their hashes.
+def blocks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks of ``words``: stretch, hash, and span as ``start << 32 | end``.
 
-    Whether a line ends between two words depends on these two alone.
-    """
-    if not len(words):
-        return [0], []
-    own = mixed(words.astype(np.uint64) + np.uint64(1))
-    ends = mixed(own[:-1] ^ (own[1:] >> np.uint64(1))) % np.uint64(LINE_WORDS) == 0
-    starts = np.concatenate([[0], np.flatnonzero(ends) + 1])
-    sizes = np.diff(np.append(starts, len(words)))
-    place = np.arange(len(words)) - np.repeat(starts, sizes)
-    hashes = np.add.reduceat(mixed(own ^ mixed(place.astype(np.uint64) + np.uint64(1))), starts)
-    return [*starts.tolist(), len(words)], hashes.tolist()
-
-
-def aligned(first: list[int], second: list[int]) -> list[tuple[int, int]]:
-    """Places of equal lines, both ascending, found by patience diff.
-
-    Lines that occur once in either part anchor the alignment; between two
-    anchors, equal lines at both ends are paired and the rest is aligned alike.
+    A window's stretch is the one with the lowest hash of all in it, so equal
+    windows stand in blocks of the same stretch. Every window is in one block.
     """
-    pairs, open_ = [], [(0, len(first), 0, len(second))]
-    while open_:
-        a, a_end, b, b_end = open_.pop()
-        while a < a_end and b < b_end and first[a] == second[b]:
-            pairs.append((a, b))
-            a, b = a + 1, b + 1
-        while a < a_end and b < b_end and first[a_end - 1] == second[b_end - 1]:
-            a_end, b_end = a_end - 1, b_end - 1
-            pairs.append((a_end, b_end))
-        if a == a_end or b == b_end:
-            continue
-        anchors = longest_ascending(unique_pairs(first, a, a_end, second, b, b_end))
-        if anchors:
-            for (i, j), (i_next, j_next) in zip([(a - 1, b - 1), *anchors], [*anchors, (a_end, b_end)]):
-                open_.append((i + 1, i_next, j + 1, j_next))
-            pairs += anchors
-    return sorted(pairs)
-
-
-def unique_pairs(first: list[int], a: int, a_end: int, second: list[int], b: int, b_end: int) -> list[tuple[int, int]]:
-    """Places of lines that occur exactly once in each part, by the first."""
-    once, again = Counter(first[a:a_end]), Counter(second[b:b_end])
-    place = {line: j for j, line in enumerate(second[b:b_end], b) if again[line] == 1}
-    return [(i, place[line]) for i, line in enumerate(first[a:a_end], a) if once[line] == 1 and line in place]
-
-
-def longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The most pairs whose second places ascend with their first."""
-    ends, at, before = [], [], []
-    for n, (_, j) in enumerate(pairs):
-        k = bisect_left(ends, j)
-        ends[k:k + 1], at[k:k + 1] = [j], [n]
-        before.append(at[k - 1] if k else -1)
-    out, n = [], at[-1] if at else -1
-    while n >= 0:
-        out.append(pairs[n])
-        n = before[n]
-    return out[::-1]
-
-
-def repeated_spans(earlier: np.ndarray, later: np.ndarray, least: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Spans of ``later``'s words that ``earlier`` has too, ``least`` words or longer.
-
-    Alignment keeps the order of lines, so it is repeated without the lines
-    found until it finds no further passage: passages may have changed places.
-    """
-    (starts, first), (later_starts, second) = lines(earlier), lines(later)
-    a, b = earlier.tolist(), later.tolist()
-    out = []
-    while True:
-        found, block = [], []
-        for pair in [*aligned(first, second), (-9, -9)]:
-            if block and pair != (block[-1][0] + 1, block[-1][1] + 1):
-                i, start = starts[block[0][0]], later_starts[block[0][1]]
-                end = later_starts[block[-1][1] + 1]
-                j = i + end - start
-                while i and start and a[i - 1] == b[start - 1]:
-                    i, start = i - 1, start - 1
-                while j < len(a) and end < len(b) and a[j] == b[end]:
-                    j, end = j + 1, end + 1
-                if end - start >= least:
-                    found.append((start, end))
-                    for _, line in block:
-                        second[line] = -1 - line
-                block = []
-            block.append(pair)
-        if not found:
-            return sorted(out)
-        out += found
+    if len(words) < MIN_WORDS:
+        return (np.zeros(0, np.int64),) * 3
+    lowest = joined(chained(words, STRETCH), MIN_WORDS - STRETCH + 1, np.minimum)
+    starts = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1])
+    ends = np.append(starts[1:], len(lowest))
+    place = np.arange(len(lowest)) - np.repeat(starts, ends - starts)
+    placed = mixed(chained(words, MIN_WORDS) ^ mixed(place.astype(np.uint64) + np.uint64(1)))
+    return (lowest[starts].view(np.int64), np.add.reduceat(placed, starts).view(np.int64),
+            starts << 32 | ends + MIN_WORDS - 1)
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:
@@ -186,21 +93,26 @@ def without(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def _read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of each text: its words and stretches, hashed."""
+    """Of each text: its words, hashed, and its blocks."""
     for part in parts:
         rows = []
         for texts in W.slices(list(part["text"])):
             hashes, counts = W.hashed(texts)
             for words in np.split(hashes.astype(np.uint32), np.cumsum(counts)[:-1]):
-                rows.append((words.view(np.int32), stretches(words)))
-        yield pd.concat([part[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["words", "held"])], axis=1)
+                rows.append((words.view(np.int32), *blocks(words)))
+        yield pd.concat([part[["doc"]].reset_index(drop=True),
+                         pd.DataFrame(rows, columns=["words", "stretch", "block", "span"])], axis=1)
 
 
-def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _windows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each text: the windows in its ``spans``, hashed, and their spans."""
     for part in parts:
-        found = [[start << 32 | end for start, end in repeated_spans(a.view(np.uint32), b.view(np.uint32))]
-                 for a, b in zip(part["earlier"], part["words"])]
-        yield pd.DataFrame({"doc": part["doc"], "gone": found})
+        rows = []
+        for words, spans in zip(part["words"], part["spans"]):
+            spans = np.asarray(spans, np.int64)
+            at = np.concatenate([np.arange(s >> 32, (s & 0xFFFFFFFF) - MIN_WORDS + 1) for s in spans])
+            rows.append((chained(words.view(np.uint32), MIN_WORDS)[at].view(np.int64), at << 32 | at + MIN_WORDS))
+        yield pd.concat([part[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["window", "span"])], axis=1)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -211,21 +123,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order of both. Repeated rows are one document.
     """
     texts = stored(docs.where("text is not null").select(document_key(docs).alias("doc"), "text").mapInPandas(
-        _read, "doc string, words array<int>, held array<long>").where("size(held) > 0"), "words")
-    held = texts.select("doc", F.explode("held").alias("stretch"))
-    first = held.groupBy("stretch").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where(
-        "earliest != latest").drop("latest")
-    pairs = stored(held.join(first, "stretch").where("doc != earliest").select("doc", "earliest").distinct(), "pairs")
-    copies = pairs.groupBy("earliest").agg(F.ceil(F.count("*") / PER_COPY).cast("int").alias("copies"))
-    texts = texts.select("doc", "words").dropDuplicates(["doc"])
-    earlier = texts.join(copies, F.col("doc") == F.col("earliest")).select(
-        "earliest", F.col("words").alias("earlier"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    dealt = pairs.join(copies, "earliest").withColumn(
-        "copy", F.pmod(F.xxhash64("doc"), F.col("copies")).cast("int") + 1).drop("copies")
-    compared = dealt.join(texts, "doc").join(earlier, ["earliest", "copy"]).select(
-        "doc", "words", "earlier").mapInPandas(_compare, "doc string, gone array<long>")
-    return (compared.select("doc", F.explode("gone").alias("span")).groupBy("doc")
-            .agg(F.collect_set("span").alias("gone")))
+        _read, "doc string, words array<int>, stretch array<long>, block array<long>, span array<long>").where(
+        "size(span) > 0"), "words")
+    every = texts.select("doc", F.inline(F.arrays_zip("stretch", "block", "span")))
+    several = every.groupBy("stretch").agg(
+        F.min("doc").alias("earliest"), F.max("doc").alias("latest"),
+        (F.min("block") != F.max("block")).alias("differ")).where("earliest != latest").select("stretch", "differ")
+    shared = stored(every.join(several, "stretch"), "blocks")
+    first = shared.groupBy("stretch", "block").agg(F.min("doc").alias("earliest"))
+    known = stored(shared.join(first, ["stretch", "block"]).select(
+        "doc", "span", "differ", (F.col("doc") != F.col("earliest")).alias("again")), "known")
+    open_ = known.where("differ and not again").groupBy("doc").agg(F.collect_set("span").alias("spans"))
+    windows = stored(texts.select("doc", "words").join(open_, "doc").mapInPandas(
+        _windows, "doc string, window array<long>, span array<long>"), "windows").select(
+        "doc", F.inline(F.arrays_zip("window", "span")))
+    first = windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where(
+        "earliest != latest")
+    found = windows.join(first, "window").where("doc != earliest").select("doc", "span")
+    return known.where("again").select("doc", "span").union(found).groupBy("doc").agg(
+        F.collect_set("span").alias("gone"))
 
 
 def document_key(docs: DataFrame) -> Column:

@@ -204,25 +204,45 @@ def test_line_dedup_finds_passages_inside_lines(spark):
                    2: around[5], 3: f"{around[6]}\n{around[7]}", 4: " ".join(passage.split()[:45])}
 
 
-def test_repeated_spans_find_every_long_passage():
+def left_by_brute_force(texts: list[str]) -> list[list[str]]:
+    """Words of each text outside windows of 50 words that an earlier one has."""
+    seen, out = set(), []
+    for text in texts:
+        words = text.split()
+        windows = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        gone = {i + k for i, window in enumerate(windows) if window in seen for k in range(50)}
+        seen.update(windows)
+        out.append([w for i, w in enumerate(words) if i not in gone])
+    return out
+
+
+def left_words(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"].split() for r in line_dedup.remove_repeated(docs).orderBy("doc_id").collect()]
+
+
+def test_line_dedup_finds_every_long_passage_in_any_order(spark):
     rng = np.random.default_rng(8)
+    texts, wanted = [], []
     for _ in range(100):
         passages = [rng.integers(0, 1 << 32, rng.integers(55, 120), np.uint32) for _ in range(3)]
         earlier, later = (np.concatenate([x for i in rng.permutation(3) for x in (
             rng.integers(0, 1 << 32, rng.integers(1, 40), np.uint32), passages[i])]) for _ in range(2))
-        gone = {k for start, end in line_dedup.repeated_spans(earlier, later) for k in range(start, end)}
-        assert gone == set(np.flatnonzero(np.isin(later, np.concatenate(passages))))
-        shared = [set(line_dedup.stretches(x)) for x in (earlier, later)]
-        assert all(set(line_dedup.stretches(p)) <= shared[0] & shared[1] for p in passages)
-
-
-def test_alignment_keeps_order_and_pairs_equal_lines():
-    rng = random.Random(6)
-    for _ in range(200):
-        a, b = ([rng.randint(0, 12) for _ in range(rng.randint(0, 15))] for _ in range(2))
-        pairs = line_dedup.aligned(a, b)
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+        texts += [" ".join(map(str, x)) for x in (earlier, later)]
+        wanted += [[str(w) for w in earlier], [str(w) for w in later[~np.isin(later, np.concatenate(passages))]]]
+        shared = [set(line_dedup.blocks(x)[0]) for x in (earlier, later)]
+        assert all(set(line_dedup.blocks(p)[0]) <= shared[0] & shared[1] for p in passages)
+    assert left_words(spark, texts) == wanted
+
+
+def test_line_dedup_removes_passages_that_stand_twice_in_a_document(spark):
+    one, two = prose(1, 60), prose(2, 60)
+    around = [prose(i, 30, "do ge hu pi") for i in range(10, 16)]
+    texts = [f"{around[0]} {one} {around[1]} {one}", f"{around[2]} {one}", two, f"{two} {around[3]} {two} {around[4]}",
+             "so " * 70, "so " * 90 + around[5]]
+    got = left_words(spark, texts)
+    assert got == left_by_brute_force(texts)
+    assert got[1] == around[2].split() and got[3] == f"{around[3]} {around[4]}".split() and got[5] == around[5].split()
 
 
 def test_neighbours_reach_the_wanted_recall(spark):
