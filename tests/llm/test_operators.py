@@ -245,6 +245,16 @@ def test_line_dedup_removes_passages_that_stand_twice_in_a_document(spark):
     assert got[1] == around[2].split() and got[3] == f"{around[3]} {around[4]}".split() and got[5] == around[5].split()
 
 
+def test_line_dedup_finds_passages_whose_parts_an_earlier_document_quotes(spark):
+    passages = [prose(i, 55).split() for i in range(20)]
+    around = [prose(i, 9, "do ge hu pi") for i in range(100, 140)]
+    texts = [" ".join(p[3:50]) + " " + around[i] for i, p in enumerate(passages)]
+    texts += [f"{around[i]} {' '.join(passages[i % 20])}" for i in range(40)]
+    got = left_words(spark, texts)
+    assert got == left_by_brute_force(texts)
+    assert got[40:] == [a.split() for a in around[20:]]
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(5000, 16)) + 3 * rng.normal(size=(20, 16))[rng.integers(0, 20, 5000)]
