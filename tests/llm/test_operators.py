@@ -255,6 +255,17 @@ def test_line_dedup_finds_passages_whose_parts_an_earlier_document_quotes(spark)
     assert got[40:] == [a.split() for a in around[20:]]
 
 
+def test_line_dedup_finds_moved_passages_in_long_texts_of_few_words(spark):
+    texts = []
+    for i in range(10):
+        rng, passage = random.Random(i), prose(i, 60)
+        long = [" ".join(rng.choices("a b c d e f g h".split(), k=4000)) for _ in range(2)]
+        texts += [f"{i} {passage} {long[0]}", f"{long[1]} {passage} {i}"]
+    got = left_words(spark, texts)
+    assert got == left_by_brute_force(texts)
+    assert all(len(words) == 4001 for words in got[1::2])
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(5000, 16)) + 3 * rng.normal(size=(20, 16))[rng.integers(0, 20, 5000)]
