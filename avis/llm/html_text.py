@@ -68,15 +68,18 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        self.end({tag}, CELLS | {"table"} if tag not in CELLS | {"table", "tr", "body", "html"} else {"table"} - {tag})
+        self.end({tag}, CELLS | {"table"} if tag not in CELLS | {"table", "tr", "body", "html"} else {"table"} - {tag},
+                 innermost=True)
 
-    def end(self, tags: set[str], within: set[str]) -> None:
-        """End the outermost open element among ``tags`` that no element of
-        ``within`` separates from here, and all inside it."""
+    def end(self, tags: set[str], within: set[str], innermost: bool = False) -> None:
+        """End the outermost (or ``innermost``) open element among ``tags`` that
+        no element of ``within`` separates from here, and all inside it."""
         at = None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 at = i
+                if innermost:
+                    break
             elif self.open[i].tag in within:
                 break
         if at:

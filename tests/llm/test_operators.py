@@ -330,6 +330,14 @@ def test_page_layout():
         "long cell  1", "x          22", "", "  keep", "   this", "", "end ab"])
 
 
+def test_end_tags_end_the_innermost_element():
+    assert html_text.visible_text("<div hidden><div>a</div>secret</div>shown") == "shown"
+    assert html_text.visible_text("<ol><li>a<ul><li>b</li><li>c</li></ul></li><li>d</li></ol>") == "\n".join(
+        ["1. a", "  - b", "  - c", "2. d"])
+    assert html_text.visible_text("<table><tr><td><table><tr><td>x</td></tr></table></td><td>a</td><td>b</td></tr>"
+                                  "<tr><td>long</td><td>c</td></tr></table>") == "x     a  b\nlong  c"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "</p>", "<td>x", "<li>x", "<table><p>a<td>b</table>c", "&nbsp;&#0;&x;",
                                   "<div>" * 5000 + "deep", "<ol start='٣'><li>x", "<pre>\n</pre>", "<tr><td></tr></table>"])
 def test_broken_pages_render(page):
