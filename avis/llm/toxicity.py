@@ -29,7 +29,7 @@ DISCOUNT = 0.9
 LEAST = 1e-5
 # Labelled documents that fit the model: about twice as many of each class. The
 # sample is bounded because the model is broadcast.
-SAMPLE = 750
+SAMPLE = 2000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Characters dropped at both ends of a word.
 AROUND = "\"'.,;:!?()[]{}<>|*#$%&-_~"

@@ -15,8 +15,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from avis.llm import (graph, html_text, jaccard, language, line_dedup, neighbours, packing, pieces, quality, sharding,
-                      toxicity)
+from avis.llm import (graph, html_text, jaccard, language, line_dedup, neighbours, packing, pieces, quality, samples,
+                      sharding, toxicity)
 
 DOCS = "doc_id long, text string, lang string, _id string, _class string, block int"
 ODD = ["", None, " ", "\n\n", "one", "a  b", "tab\tand\n line ", "é́😀 ▁x", "<s> </s>", "word " * 3000, "z" * 5000,
@@ -320,6 +320,12 @@ def test_toxicity_held_out_accuracy_and_odd_rows(spark, odd, empty):
     assert toxicity.fit(empty, labels.where("false")).score(["any"])[0] == 0
 
 
+def test_toxicity_learns_from_thousands_of_labelled_documents(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("string").alias("label"))
+    assert samples.labelled(docs, labels, toxicity.SAMPLE).count() == 6000
+
+
 def test_page_layout():
     page = """<!DOCTYPE html><head><title>t</title><style>p{}</style></head><body><h1>Head &amp; <b>bold</b></h1>
     <p>One<p>two<br>three<ul><li>a<li>b<ol start=3><li>x<li>y</ol></ul><table><tr><th>Name<th>N<tr><td>long cell<td>1
