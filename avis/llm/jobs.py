@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avis.llm import language as languages
-from avis.llm import html_text, jaccard, line_dedup, neighbours, packing, pieces, quality, sharding
+from avis.llm import (alignment, html_text, jaccard, line_dedup, neighbours, packing, pieces, quality, resampling,
+                      sharding, token_counts)
 from avis.llm import toxicity as toxic
 
 
@@ -90,3 +91,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's visible text."""
     return table(spark, tables_dir, "pages").select("page_id", "url", html_text.page_text("html").alias("text"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and the tenth
+    drawn by it."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
+    """Every document's bytes and tokens, and whether those exceed ``limit``."""
+    counted = table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's groups and links between two tokenizers' tokens."""
+    return alignment.align(table(spark, tables_dir, "documents"), digest=True).withColumnRenamed(
+        "groups", "groups_sha256")

@@ -10,57 +10,32 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from avis.llm import storage
-from avis.llm import words as W
 
 CAPACITY = 2048
 END_ID = 0
+# Texts that stand for one token, and their ids.
+SPECIAL = {"<|endoftext|>": 50256}
 # How the vocabulary's texts are cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Tokens(dict):
-    """Token ids (as little-endian unsigned 32-bit numbers) of words that
-    follow a space, remembered by word.
+def encoding(ranks: bytes, special: dict[str, int] | None = None):
+    """The tokenizer of a vocabulary given as ranks, with its special texts' ids."""
+    import tiktoken
 
-    Encoding never crosses the border between a character and a single space
-    before another word, so a text's ids are those of its words in a row. A
-    word that is empty or has white space at an end marks a text with other
-    spacing; it maps to None, and the text is encoded whole.
-    """
-
-    def __init__(self, ranks: bytes):
-        import tiktoken
-
-        pairs = (line.split() for line in ranks.splitlines())
-        self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
-                                         mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
-
-    def ids(self, text: str) -> bytes:
-        return array("I", self.encoder.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        plain = word and not word[0].isspace() and not word[-1].isspace()
-        self[word] = found = self.ids(" " + word) if plain else None
-        return found
-
-    def of_text(self, text: str) -> bytes:
-        if len(self) > W.MAX_WORDS:
-            self.clear()
-        first, *rest = text.split(" ")
-        found = list(map(self.__getitem__, rest))
-        if None in found or (rest and first[-1:].isspace()):
-            return self.ids(text)
-        return self.ids(first) + b"".join(found)
+    pairs = (line.split() for line in ranks.splitlines())
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens=special or {},
+                             mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
 
 
 @dataclass(frozen=True)
@@ -100,9 +75,11 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[Slots]:
     return slots
 
 
-def pieces(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pieces(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY,
+           special: dict[str, int] = SPECIAL) -> DataFrame:
     """One row per piece of each document of ``docs(doc_id, text)``.
 
+    A text that spells a ``special`` token has that token's id there.
     A document is its text's ids and an end id; null counts as empty text.
     Only one longer than ``capacity`` is cut, into full pieces after a first
     one that holds the rest.
@@ -112,15 +89,15 @@ def pieces(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPAC
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = W.kept("tokens", path, lambda: Tokens(ranks.value))
+        tokenizer = encoding(ranks.value, special)
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"].array, part["text"]):
-                ids = tokens.of_text(text) + END_ID.to_bytes(4, "little")
-                ends = range(len(ids) // 4 % capacity or capacity, len(ids) // 4 + 1, capacity)
+                ids = np.append(tokenizer.encode_to_numpy(text, allowed_special="all"), END_ID).astype("<u4")
+                ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
                     start = end
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
                 {"doc_id": "Int64"})

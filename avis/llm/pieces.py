@@ -32,6 +32,13 @@ KNOWN = 900_000
 _RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
+def piece_bytes(library) -> list[bytes]:
+    """What each piece of a SentencePiece model spells; control pieces spell nothing."""
+    names = map(library.id_to_piece, range(library.get_piece_size()))
+    return [b"" if library.is_control(i) or library.is_unknown(i) else bytes([int(name[3:5], 16)])
+            if library.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
+
+
 class Vocabulary:
     """Pieces with their scores, and the library's view of the same model."""
 
@@ -48,8 +55,7 @@ class Vocabulary:
         self.costs = {name: -self.library.get_score(i) for name, i in self.ids.items()}
         self.joined = {a + b for name in self.ids for a, b in zip(name, name[1:])}
         self.end = self.library.eos_id()
-        self.raw = {i: b"" for i in special} | {i: bytes([b]) for b, i in self.bytes.items()} | {
-            i: name.replace(SPACE, " ").encode() for name, i in self.ids.items()}
+        self.raw = piece_bytes(self.library)
 
     def encode(self, text: str) -> list[int]:
         """Ids of ``text``, whose spaces are already marked."""
@@ -173,11 +179,12 @@ def encoded(text: Column | str, model_path: str | None = None) -> Column:
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
-        model = samples.session().sparkContext.broadcast(file.read())
+        content = file.read()
+    key, model = hashlib.sha256(content).hexdigest(), samples.session().sparkContext.broadcast(content)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, agrees boolean")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder = W.kept("pieces", path, lambda: Encoder(model.value))
+        encoder = W.kept("pieces", key, lambda: Encoder(model.value))
         rows = [(n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), agrees)
                 for part in W.slices(list(texts.fillna(""))) for ids, n, decoded, agrees in encoder(part)]
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "agrees"])

@@ -8,6 +8,7 @@ texts up in it, so the costly part runs once per distinct word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -53,7 +54,23 @@ def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
         yield part
 
 
-class _Numbers(dict):
+# A space beside other white space; the pattern starts with a plain space because that is quick to search.
+_UNEVEN = re.compile(r" (?:\s|(?<=\s\s))")
+_CUT = re.compile(r"(?<=\S) (?=\S)")
+
+
+def units(text: str) -> list[str]:
+    """``text`` cut at every space that stands alone between two words.
+
+    Common subword tokenizers give a word the space before it and never join
+    a word's end with the next space, so the tokens of a text are those of its
+    first unit and of all others, each after a space.
+    """
+    even = not (text[:1].isspace() or text[-1:].isspace() or _UNEVEN.search(text))
+    return text.split(" ") if even else _CUT.split(text)
+
+
+class Numbers(dict):
     """Numbers words in the order they are first asked for."""
 
     def __missing__(self, word: str) -> int:
@@ -67,12 +84,12 @@ class WordValues:
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], max_words: int = MAX_WORDS):
         self.compute, self.max_words = compute, max_words
-        self._numbers, self._rows, self._known = _Numbers(), None, 0
+        self._numbers, self._rows, self._known = Numbers(), None, 0
 
     def __call__(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The rows of all words in order, and how many each text has."""
         if len(self._numbers) > self.max_words:
-            self._numbers, self._rows, self._known = _Numbers(), None, 0
+            self._numbers, self._rows, self._known = Numbers(), None, 0
         counts = np.fromiter(map(len, words), np.int64, len(words))
         at = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         self._learn()

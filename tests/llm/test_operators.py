@@ -20,7 +20,7 @@ from avis.llm import (graph, html_text, jaccard, language, line_dedup, neighbour
 
 DOCS = "doc_id long, text string, lang string, _id string, _class string, block int"
 ODD = ["", None, " ", "\n\n", "one", "a  b", "tab\tand\n line ", "é́😀 ▁x", "<s> </s>", "word " * 3000, "z" * 5000,
-       "same text here now again", "same text here now again"]
+       "mark <|endoftext|> inside", "same text here now again", "same text here now again"]
 
 
 def prose(seed: int, n: int, stems: str = "ka lo mi ne ru sa to vi") -> str:
@@ -86,7 +86,6 @@ def test_packing_is_gapless_and_ids_equal_the_tokenizer(odd, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = packing.pack(odd).toPandas()
     for i, text in enumerate(ODD):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
