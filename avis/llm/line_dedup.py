@@ -95,13 +95,14 @@ def without(text: str, spans: list[tuple[int, int]]) -> str:
 def _read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Of each text: its words, hashed, and its blocks."""
     for part in parts:
-        rows = []
+        start = 0
         for texts in W.slices(list(part["text"])):
             hashes, counts = W.hashed(texts)
-            for words in np.split(hashes.astype(np.uint32), np.cumsum(counts)[:-1]):
-                rows.append((words.view(np.int32), *blocks(words)))
-        yield pd.concat([part[["doc"]].reset_index(drop=True),
-                         pd.DataFrame(rows, columns=["words", "stretch", "block", "span"])], axis=1)
+            rows = [(words.view(np.int32), *blocks(words))
+                    for words in np.split(hashes.astype(np.uint32), np.cumsum(counts)[:-1])]
+            own = part[["doc", "of"]].iloc[start:start + len(texts)].reset_index(drop=True)
+            yield pd.concat([own, pd.DataFrame(rows, columns=["words", "stretch", "block", "span"])], axis=1)
+            start += len(texts)
 
 
 def _windows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,44 +113,42 @@ def _windows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spans = np.asarray(spans, np.int64)
             at = np.concatenate([np.arange(s >> 32, (s & 0xFFFFFFFF) - MIN_WORDS + 1) for s in spans])
             rows.append((chained(words.view(np.uint32), MIN_WORDS)[at].view(np.int64), at << 32 | at + MIN_WORDS))
-        yield pd.concat([part[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["window", "span"])], axis=1)
+        yield pd.concat([part[["doc", "of"]].reset_index(drop=True), pd.DataFrame(rows, columns=["window", "span"])], axis=1)
+
+
+def identity(docs: DataFrame) -> list[Column]:
+    """``doc``, by which documents are in order, and ``of``, which tells texts of one id apart."""
+    return [F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(docs["text"]).alias("of")]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``(doc, gone)``: per document with repeated passages, the spans of its
-    words that an earlier document has, each as ``start << 32 | end``.
+    """``(doc, of, gone)``: per document with repeated passages, the spans of
+    its words that an earlier document has, each as ``start << 32 | end``.
 
-    ``doc`` is the document's id and a hash of its text; documents are in the
-    order of both. Repeated rows are one document.
+    ``doc`` and ``of`` are the document's :func:`identity`.
     """
-    texts = stored(docs.where("text is not null").select(document_key(docs).alias("doc"), "text").mapInPandas(
-        _read, "doc string, words array<int>, stretch array<long>, block array<long>, span array<long>").where(
+    texts = stored(docs.where("text is not null").select(*identity(docs), "text").mapInPandas(
+        _read, "doc long, of long, words array<int>, stretch array<long>, block array<long>, span array<long>").where(
         "size(span) > 0"), "words")
-    every = texts.select("doc", F.inline(F.arrays_zip("stretch", "block", "span")))
+    every = texts.select("doc", "of", F.inline(F.arrays_zip("stretch", "block", "span")))
     several = every.groupBy("stretch").agg(
         F.min("doc").alias("earliest"), F.max("doc").alias("latest"),
         (F.min("block") != F.max("block")).alias("differ")).where("earliest != latest").select("stretch", "differ")
     shared = stored(every.join(several, "stretch"), "blocks")
     first = shared.groupBy("stretch", "block").agg(F.min("doc").alias("earliest"))
     known = stored(shared.join(first, ["stretch", "block"]).select(
-        "doc", "span", "differ", (F.col("doc") != F.col("earliest")).alias("again")), "known")
-    open_ = known.where("differ and not again").groupBy("doc").agg(F.collect_set("span").alias("spans"))
-    windows = stored(texts.select("doc", "words").join(open_, "doc").mapInPandas(
-        _windows, "doc string, window array<long>, span array<long>"), "windows").select(
-        "doc", F.inline(F.arrays_zip("window", "span")))
+        "doc", "of", "span", "differ", (F.col("doc") != F.col("earliest")).alias("again")), "known")
+    open_ = known.where("differ and not again").groupBy("doc", "of").agg(F.collect_set("span").alias("spans"))
+    windows = stored(texts.select("doc", "of", "words").join(open_, ["doc", "of"]).mapInPandas(
+        _windows, "doc long, of long, window array<long>, span array<long>"), "windows").select(
+        "doc", "of", F.inline(F.arrays_zip("window", "span")))
     first = windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where(
-        "earliest != latest")
-    found = windows.join(first, "window").where("doc != earliest").select("doc", "span")
-    return known.where("again").select("doc", "span").union(found).groupBy("doc").agg(
+        "earliest != latest").drop("latest")
+    found = windows.join(first, "window").where("doc != earliest").select("doc", "of", "span")
+    return known.where("again").select("doc", "of", "span").union(found).groupBy("doc", "of").agg(
         F.collect_set("span").alias("gone"))
 
 
-def document_key(docs: DataFrame) -> Column:
-    """Sorts by id (null first), then by text."""
-    number = F.lpad(F.hex(docs["doc_id"].cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
-    return F.concat(F.coalesce(number, F.lit("")), F.lit("-"), F.hex(F.xxhash64(docs["text"])))
-
-
 @F.pandas_udf(StringType())
 def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([None if text is None else without(text, [(int(s) >> 32, int(s) & 0xFFFFFFFF) for s in spans])
@@ -159,12 +158,15 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` without the passages an earlier document has.
 
-    All rows and columns stay; a text repeated whole becomes empty. Null and
-    empty texts stay as they are.
+    Documents are in the order of their ids, null first. Rows of one id are one
+    document, so what only they share stays. All rows and columns stay; a text
+    repeated whole becomes empty. Null and empty texts stay as they are, and an
+    empty table stays empty.
     """
     found = stored(repeated_passages(docs.select("doc_id", "text")), "repeated").select(
-        F.col("doc").alias("_doc"), F.col("gone").alias("_gone"))
+        F.col("doc").alias("_doc"), F.col("of").alias("_of"), F.col("gone").alias("_gone"))
     gone, text = found["_gone"], docs["text"]
     left = F.coalesce(_without(F.when(gone.isNotNull(), text), gone), text).alias("text")
-    matched = docs.join(found, document_key(docs) == found["_doc"], "left")
+    doc, of = identity(docs)
+    matched = docs.join(found, (doc == found["_doc"]) & (of == found["_of"]), "left")
     return matched.select(*(left if c == "text" else docs[c] for c in docs.columns))

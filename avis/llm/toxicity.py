@@ -30,6 +30,8 @@ LEAST = 1e-5
 # Labelled documents that fit the model: about twice as many of each class. The
 # sample is bounded because the model is broadcast.
 SAMPLE = 2000
+# Distinct words whose sequences are counted at once.
+TOGETHER = 100_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Characters dropped at both ends of a word.
 AROUND = "\"'.,;:!?()[]{}<>|*#$%&-_~"
@@ -124,6 +126,19 @@ def count_models(words: list[str], counts: np.ndarray, shared: Table) -> tuple[T
     return Table(seen, logs[1][0] - logs[0][0], np.nan), Table(known, logs[1][1] - logs[0][1], 0.0)
 
 
+def gathered(parts: Iterator[pd.DataFrame]) -> Iterator[list[str]]:
+    """The words of all ``parts`` in lists of about ``TOGETHER``, since the
+    more are handled at once the more of their sequences coincide."""
+    words: list[str] = []
+    for part in parts:
+        words += part["word"].tolist()
+        if len(words) >= TOGETHER:
+            yield words
+            words = []
+    if words:
+        yield words
+
+
 def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
     """Kneser-Ney probabilities, over the words of all ``docs``, of the
     sequences of ``ORDER`` characters that ``words`` have.
@@ -152,8 +167,8 @@ def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
     wanted = docs.sparkSession.sparkContext.broadcast([(c, np.unique(o)) for c, o in zip(contexts, own)])
 
     def found(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            codes, lengths = spelling(list(part["word"]))
+        for words in gathered(parts):
+            codes, lengths = spelling(words)
             at, _ = places(lengths)
             context = sequences(codes, at, 0)
             for k, (known, asked_for) in enumerate(wanted.value, 1):
@@ -168,8 +183,9 @@ def shared_probabilities(docs: DataFrame, words: list[str]) -> Table:
                 yield pd.DataFrame({"sequence": name, "kind": before[first].astype(np.int32) << 5 | k << 1 | asked})
                 context = extended(context, before)
 
-    every = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''").distinct()
-    counted = stored(every.select(bare(F.col("word")).alias("word")).mapInPandas(found, "sequence long, kind int")
+    every = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''").select(
+        bare(F.col("word")).alias("word")).distinct()
+    counted = stored(every.mapInPandas(found, "sequence long, kind int")
                      .distinct().groupBy("sequence", F.expr("kind & 31").alias("kind")).agg(F.count("*").alias("n")),
                      "continuations")
     for k in range(1, ORDER):

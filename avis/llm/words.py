@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
-import xxhash
 
 # Characters handled at once and words remembered, which bound a worker's
 # memory whatever the length of a text or the number of its words.
@@ -124,14 +123,30 @@ def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint32), lengths
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64,
-                       len(words))
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+# Which characters are white space; none lies beyond this table.
+_WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 def hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and how many each text has.
 
-    Words are runs of characters other than white space.
+    Words are runs of characters other than white space. All are hashed at
+    once, as polynomials of their characters.
     """
-    return kept("word hashes", "", lambda: WordValues(_hashes))([t.split() for t in texts])
+    codes = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = ~_WHITE[np.minimum(codes, len(_WHITE) - 1)]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
+    if not len(starts):
+        return np.zeros(0, np.uint64), counts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
+    with np.errstate(over="ignore"):
+        powers = np.cumprod(np.full(lengths.max(), _BASE))
+        value = np.add.reduceat((codes[inside] + np.uint64(1)) * powers[place], first)
+        for shift in (29, 32):
+            value = (value ^ (value >> np.uint64(shift))) * _BASE
+    return value ^ (value >> np.uint64(32)), counts
