@@ -33,7 +33,7 @@ from avis.llm.storage import stored, text_or_empty
 PIECE = 64
 # Characters of documents aligned together, which bounds a task's memory and
 # the ids that one block can ask counts for.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 # Units encoded in one call.
 _TOGETHER = 1000
 

@@ -10,9 +10,9 @@ difference, over the whole text and over its most toxic words.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -214,28 +214,32 @@ def _features(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
                             clear[:, 2] / n, np.log(n)])
 
 
+def evidence(differences: tuple[Table, Table], words: list[str]) -> np.ndarray:
+    """Per word: log-likelihood difference of the classes and length in characters."""
+    codes, lengths = spelling(words)
+    ends, word = places(lengths)
+    by_sequence, by_context = differences
+    found = by_sequence(sequences(codes, ends, ORDER))
+    unseen = np.flatnonzero(np.isnan(found))
+    found[unseen] = by_context(sequences(codes, ends[unseen] - 1, ORDER - 1))
+    return np.column_stack([np.bincount(word, found, len(words)), lengths - (ORDER - 1)]).astype(np.float32)
+
+
 @dataclass
 class ToxicityModel:
     """The class models' differences and the calibration of text scores."""
 
     differences: tuple[Table, Table]
     weights: np.ndarray | None = None
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def evidence(self, words: list[str]) -> np.ndarray:
-        """Per word: log-likelihood difference and length in characters."""
-        codes, lengths = spelling(words)
-        ends, word = places(lengths)
-        by_sequence, by_context = self.differences
-        found = by_sequence(sequences(codes, ends, ORDER))
-        unseen = np.flatnonzero(np.isnan(found))
-        found[unseen] = by_context(sequences(codes, ends[unseen] - 1, ORDER - 1))
-        return np.column_stack([np.bincount(word, found, len(words)), lengths - (ORDER - 1)]).astype(np.float32)
+
+    @cached_property
+    def by_word(self) -> W.WordValues:
+        """Evidence of the words met so far, which goes when the model goes."""
+        return W.WordValues(partial(evidence, self.differences))
 
     def features(self, texts: list[str]) -> np.ndarray:
-        table = W.kept("toxicity", self.key, lambda: W.WordValues(self.evidence))
         return np.concatenate([np.zeros((0, FEATURES)),
-                               *(_features(*table([list(dict.fromkeys(t.split())) for t in part])) for part in W.slices(texts))])
+                               *(_features(*self.by_word([t.split() for t in part])) for part in W.slices(texts))])
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability that a text is toxic; 0 where no toxic text was learned."""
