@@ -90,14 +90,18 @@ class Table:
         return np.where(self.keys[at] == hashes, self.values[at], self.default)
 
 
-def _level(gram: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[Table, Table]:
-    """Discounted probabilities by sequence, and backoff weights by context."""
-    keys, first, inverse = np.unique(gram, return_index=True, return_inverse=True)
-    counts, contexts = np.bincount(inverse, count, len(keys)), context[first]
-    seen, inverse = np.unique(contexts, return_inverse=True)
-    totals, kinds = np.bincount(inverse, counts, len(seen)), np.bincount(inverse, minlength=len(seen))
-    probability = np.maximum(counts - DISCOUNT, 0) / totals[inverse]
-    return Table(keys, probability, 0.0), Table(seen, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
+def _level(counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, Table]:
+    """Discounted probabilities of sequences, and backoff weights by context.
+
+    ``counts`` has how often a class has each sequence, ``contexts`` what all
+    but its last character are.
+    """
+    held = np.flatnonzero(counts)
+    seen, inverse = np.unique(contexts[held], return_inverse=True)
+    totals, kinds = np.bincount(inverse, counts[held], len(seen)), np.bincount(inverse, minlength=len(seen))
+    probability = np.zeros(len(counts))
+    probability[held] = np.maximum(counts[held] - DISCOUNT, 0) / totals[inverse]
+    return probability, Table(seen, np.minimum(1, DISCOUNT * kinds / totals), 1.0)
 
 
 def count_models(words: list[str], counts: np.ndarray, shared: Table) -> tuple[Table, Table]:
@@ -114,15 +118,14 @@ def count_models(words: list[str], counts: np.ndarray, shared: Table) -> tuple[T
     ends, word = places(lengths)
     if not len(ends):
         return Table(ends, ends, 0.0), Table(ends, ends, 0.0)
-    full, before = sequences(codes, ends, ORDER), sequences(codes, ends - 1, ORDER - 1)
-    seen, first = np.unique(full, return_index=True)
-    p = shared(seen)
-    by_class = []
-    for own in counts.T:
-        of = own[word] > 0
-        by_class.append(_level(full[of], before[of], own[word[of]]))
-    known = np.unique(before)
-    logs = [(np.log(a(seen) + b(before[first]) * p), np.log(b(known))) for a, b in by_class]
+    seen, first, inverse = np.unique(sequences(codes, ends, ORDER), return_index=True, return_inverse=True)
+    by_class = [np.bincount(inverse, own[word], len(seen)) for own in counts.T]
+    del inverse, word
+    before, p = sequences(codes, ends[first] - 1, ORDER - 1), shared(seen)
+    known, logs = np.unique(before), []
+    for own in by_class:
+        probability, backoff = _level(own, before)
+        logs.append((np.log(probability + backoff(before) * p), np.log(backoff(known))))
     return Table(seen, logs[1][0] - logs[0][0], np.nan), Table(known, logs[1][1] - logs[0][1], 0.0)
 
 
