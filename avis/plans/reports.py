@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from avis.functions.columns import dated, is_french, utc_day, utc_hour
+from avis.functions.columns import ORIENTATIONS, dated, is_french, utc_day, utc_hour
 from avis.operators import scoring
 from avis.operators.counts import count_orientations
 from avis.operators.filters import selection
@@ -261,3 +261,73 @@ def sampled_opinion_estimate(spark: SparkSession, tables_dir: str, fraction: flo
     counts = count_orientations(labelled(sample, read_lexicon(spark, tables_dir)))
     return counts.select("orientation", (F.col("n") / F.lit(fraction)).alias("n_est"))
 
+
+
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """``week, rank, word, docs, prev_docs, rise``: the words whose use rose most each week.
+
+    ``docs`` counts the week's French comments with the word, ``prev_docs``
+    those of the week before, and ``rise`` is their ratio with one added to
+    both. Every count is also sent to the following week, so one grouping
+    brings both weeks together; only each partition's best ``k`` words of a
+    week are shuffled to be ranked. The first week with comments, and any
+    after a week without, has nothing to compare with and gives no rows.
+    """
+    french = read_comments(spark, tables_dir, ("date_ms", "text", "lang")).where(is_french("lang") & dated("date_ms"))
+    texts = french.select(F.trunc(utc_day("date_ms"), "week").alias("week"),
+                          F.array_distinct(F.flatten(scoring.clause_tokens(F.col("text")))).alias("words"))
+    # Null stands for the comments themselves, so weeks are counted along.
+    seen = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("words", F.array().cast("array<string>")))
+    counts = texts.select("week", F.explode(seen).alias("word")).groupBy("week", "word").agg(F.count(F.lit(1)).alias("n"))
+    both = counts.select(F.inline(F.array(
+        F.struct("week", "word", F.col("n").alias("docs"), F.lit(0).cast("long").alias("prev_docs")),
+        F.struct(F.date_add("week", 7).alias("week"), "word", F.lit(0).cast("long").alias("docs"),
+                 F.col("n").alias("prev_docs"))))).groupBy("week", "word").agg(
+        F.sum("docs").alias("docs"), F.sum("prev_docs").alias("prev_docs"))
+    weeks = both.where(F.col("word").isNull() & (F.col("prev_docs") > 0)).select("week")
+    risen = both.where(F.col("word").isNotNull() & (F.col("docs") > F.col("prev_docs"))).join(weeks, "week").withColumn(
+        "rise", (F.col("docs") + 1) / (F.col("prev_docs") + 1))
+    order = Window.partitionBy("week").orderBy(F.col("rise").desc(), F.col("docs").desc(), F.col("word").asc())
+    return (risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("week", "rank", "word", "docs", "prev_docs", "rise"))
+
+
+def source_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and site: its share of all comments and of all negative ones.
+
+    A site that floods the feed shows as a jump of its share. Comments
+    without a site are a group of their own.
+    """
+    lab = labelled_comments(spark, tables_dir, ("source",)).where(dated("date_ms"))
+    per_site = lab.groupBy(utc_day("date_ms").alias("day"), F.lower("source").alias("source")).agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("orientation") == "negative").alias("negative"))
+    day = Window.partitionBy("day")
+    negative = F.sum("negative").over(day)
+    return per_site.select("day", "source", "comments", "negative",
+                           (F.col("comments") / F.sum("comments").over(day)).alias("comment_share"),
+                           F.when(negative > 0, F.col("negative") / negative).alias("negative_share"))
+
+
+def opinion_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``orientation, n, share, margin``: the standard report's shares and how sure they are.
+
+    A few authors write many comments, so comments are not independent draws.
+    The margin is half the 95 % confidence interval of a share when whole
+    authors are drawn; a comment without an author stands alone. It is null
+    if there is only one author. Each author becomes one row of counts, from
+    whose sums of squares all margins follow.
+    """
+    lo, hi = window_bounds()
+    selected = newest_where(feed(spark, tables_dir, (*SCORING_COLUMNS, "author")), selection(lo, hi, REPORT_KEYWORD))
+    lab = labelled(selected, read_lexicon(spark, tables_dir))
+    alone = F.when(F.col("author").isNull(), F.col("row_key"))
+    groups = _count_labels(lab, "author", alone.alias("alone"))
+    labels = F.array(*[F.struct(F.lit(o).alias("orientation"), F.col(o).alias("a")) for o in ORIENTATIONS])
+    sums = groups.select("total", F.inline(labels)).groupBy("orientation").agg(
+        F.sum("a").alias("n"), F.sum("total").alias("all"), F.count(F.lit(1)).alias("groups"),
+        F.sum(F.pow("a", F.lit(2))).alias("aa"), F.sum(F.col("a") * F.col("total")).alias("ab"),
+        F.sum(F.pow("total", F.lit(2))).alias("bb")).where(F.col("n") > 0)
+    share = F.col("n") / F.col("all")
+    spread = F.greatest(F.col("aa") - 2 * share * F.col("ab") + share * share * F.col("bb"), F.lit(0.0))
+    margin = 1.96 * F.sqrt(spread * F.col("groups") / (F.col("groups") - 1)) / F.col("all")
+    return sums.select("orientation", "n", share.alias("share"), F.when(F.col("groups") > 1, margin).alias("margin"))

@@ -152,3 +152,50 @@ GROUP BY ALL""")
 EXACT_DISTINCT_AUTHORS_SQL = "WITH " + NEWEST_COMMENTS_CTE + f"""
 SELECT {_DAY} AS day, CAST(count(DISTINCT author) AS DOUBLE) AS authors
 FROM comments WHERE date_ms IS NOT NULL GROUP BY 1"""
+
+TRENDING_WORDS_SQL = "WITH " + NEWEST_COMMENTS_CTE + f""",
+french AS (
+  SELECT row_key, text, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+  FROM comments WHERE {FRENCH_GATE} AND date_ms IS NOT NULL),
+words AS (SELECT DISTINCT row_key, week, unnest(regexp_extract_all(lower(text), '\\p{{L}}+')) AS word FROM french),
+counts AS (SELECT week, word, count(*) AS docs FROM words GROUP BY ALL),
+rises AS (
+  SELECT now.week, now.word, now.docs, coalesce(before.docs, 0) AS prev_docs,
+         (now.docs + 1) / (coalesce(before.docs, 0) + 1) AS rise
+  FROM counts now LEFT JOIN counts before ON before.word = now.word AND before.week = now.week - 7
+  WHERE now.week - 7 IN (SELECT week FROM french) AND now.docs > coalesce(before.docs, 0))
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY rise DESC, docs DESC, word) AS INTEGER) AS rank,
+       word, docs, prev_docs, rise
+FROM rises QUALIFY rank <= 20"""
+
+SOURCE_DAILY_SHARE_SQL = "WITH " + LABELLED_COMMENTS_CTE + f""",
+per_site AS (
+  SELECT {_DAY} AS day, lower(source) AS source, count(*) AS comments,
+         count(*) FILTER (WHERE orientation = 'negative') AS negative
+  FROM labelled WHERE date_ms IS NOT NULL GROUP BY ALL)
+SELECT day, source, comments, negative, comments / sum(comments) OVER (PARTITION BY day) AS comment_share,
+       negative / nullif(sum(negative) OVER (PARTITION BY day), 0) AS negative_share
+FROM per_site"""
+
+OPINION_CONFIDENCE_SQL = "WITH " + SELECTED_LABELLED_CTE + """,
+grouped AS (
+  SELECT l.orientation, coalesce('author ' || c.author, 'comment ' || l.row_key) AS one
+  FROM labelled l JOIN comments c USING (row_key)),
+groups AS (SELECT one, count(*) AS b FROM grouped GROUP BY one),
+shares AS (SELECT orientation, count(*) AS n, count(*) / (SELECT count(*) FROM grouped) AS share FROM grouped GROUP BY ALL),
+spread AS (
+  SELECT s.orientation, sum((coalesce(a.a, 0) - s.share * g.b) ** 2) AS total, count(*) AS g
+  FROM shares s CROSS JOIN groups g LEFT JOIN
+       (SELECT one, orientation, count(*) AS a FROM grouped GROUP BY ALL) a ON a.one = g.one AND a.orientation = s.orientation
+  GROUP BY s.orientation)
+SELECT orientation, n, share,
+       CASE WHEN g > 1 THEN 1.96 * sqrt(total * g / (g - 1)) / (SELECT count(*) FROM grouped) END AS margin
+FROM shares JOIN spread USING (orientation)"""
+
+REPLY_NETWORK_OPINION_SQL = "WITH " + LABELLED_COMMENTS_CTE + """
+SELECT r.author, a.author AS replied_to, count(*) AS replies,
+       count(*) FILTER (WHERE r.orientation = 'positive') AS positive,
+       count(*) FILTER (WHERE r.orientation = 'negative') AS negative,
+       count(*) FILTER (WHERE r.orientation = 'neutral') AS neutral
+FROM labelled r JOIN comments a ON r.reply_to = a.row_key
+WHERE r.author <> a.author GROUP BY ALL"""

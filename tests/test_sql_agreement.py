@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from avis.plans import (loading, loading_sql, opinion, opinion_sql, ratings, ratings_sql, reports,
+from avis.plans import (authors, loading, loading_sql, opinion, opinion_sql, ratings, ratings_sql, reports,
                         reports_sql, requests, requests_sql, threads, threads_sql)
 from helpers import duck_rows, normalized, spark_rows
 
@@ -55,6 +55,10 @@ CASES = {
     "compare_periods": (reports.compare_periods, reports_sql.COMPARE_PERIODS_SQL),
     "late_arrival_report": (reports.late_arrival_report, reports_sql.LATE_ARRIVAL_REPORT_SQL),
     "edit_opinion_drift": (reports.edit_opinion_drift, reports_sql.EDIT_OPINION_DRIFT_SQL),
+    "trending_words": (reports.trending_words, reports_sql.TRENDING_WORDS_SQL),
+    "source_daily_share": (reports.source_daily_share, reports_sql.SOURCE_DAILY_SHARE_SQL),
+    "opinion_confidence": (reports.opinion_confidence, reports_sql.OPINION_CONFIDENCE_SQL),
+    "reply_network_opinion": (authors.reply_network_opinion, reports_sql.REPLY_NETWORK_OPINION_SQL),
     "scan_comments": (loading.scan_comments, loading_sql.SCAN_COMMENTS_SQL),
     "latest_cells": (loading.latest_cells, loading_sql.LATEST_CELLS_SQL),
     "read_comment_export": (loading.read_comment_export, loading_sql.READ_COMMENT_EXPORT_SQL),
