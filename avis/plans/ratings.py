@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, UnivariateFeatureSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from avis.operators.filters import selection
 from avis.operators.sinks import read_counts, write_counts
 from avis.plans.opinion import feed, labelled
 from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_TZ, window_bounds
-from avis.session import job_dir, run_dir
+from avis.session import job_dir, run_dir, shared_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_versions, newest_where, read_table
 
@@ -136,55 +136,39 @@ def held_out(row_key="row_key") -> F.Column:
     return F.substring(F.col(row_key), -1, 1).isin(*HELD_OUT_SUFFIXES)
 
 
-FEATURES = ("score", "direction", "word_score", "positive_words", "negative_words",
-            "negated_words", "positive_emoticons", "negative_emoticons")
+# Hashed terms, those kept for telling orientations apart, and the fewest
+# training comments such a term is in.
+HASHED_TERMS = 1 << 15
+KEPT_TERMS = 60
+MIN_TERM_DOCS = 5
 
 
-def lexicon_features(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per comment (``row_key, text``): the lexicon's signals as numeric features.
+def text_terms(text="text") -> F.Column:
+    """The distinct words of a text, its pairs of neighbouring words and its emoticons.
 
-    Word score and the counts of words that end up positive or negative
-    (after negation), of negated words and of each kind of emoticon, plus
-    the lexicon score and its sign. Every comment gets a row; comments
-    without hits have zeros. The work is the scorer's: token explode,
-    broadcast lexicon join and per-comment aggregation.
+    Pairs tell ``pas bon`` from ``bon``. Pieces between white space without
+    two letters in a row stand for emoticons, whatever list they are on.
     """
-    lexicon = scoring.prepare_lexicon(lexicon)
-    ctx = scoring.opinion_contexts(comments, lexicon)
-    signed = F.col("polarity") * F.col("weight") * F.when(F.col("negated"), F.lit(-1)).otherwise(F.lit(1))
-    words = ctx.groupBy("row_key").agg(
-        F.sum(signed).alias("word_score"),
-        F.count_if(signed > 0).alias("positive_words"),
-        F.count_if(signed < 0).alias("negative_words"),
-        F.count_if("negated").alias("negated_words"))
-    emos = scoring.score_emoticons(comments.select("row_key", "text"), lexicon)
-    joined = emos.join(words, "row_key", "left")
-    zero = F.lit(0)
-    word_score = F.coalesce("word_score", zero)
-    total = word_score + F.col("emoticon_score")
-    return joined.select(
-        "row_key",
-        total.cast("double").alias("score"),
-        F.signum(total).alias("direction"),
-        word_score.cast("double").alias("word_score"),
-        F.coalesce("positive_words", zero).cast("double").alias("positive_words"),
-        F.coalesce("negative_words", zero).cast("double").alias("negative_words"),
-        F.coalesce("negated_words", zero).cast("double").alias("negated_words"),
-        F.col("positive").cast("double").alias("positive_emoticons"),
-        F.col("negative").cast("double").alias("negative_emoticons"))
+    t = F.coalesce(F.col(text), F.lit(""))
+    words = F.regexp_extract_all(F.lower(t), F.lit(scoring.WORD), 0)
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    pieces = F.filter(F.split(t, scoring.PIECE_BREAKS), lambda p: (p != "") & ~p.rlike(r"\p{L}{2}"))
+    return F.array_distinct(F.filter(F.concat(words, pairs, pieces), lambda term: term.isNotNull()))
 
 
 def orientation_pipeline() -> Pipeline:
-    """A multinomial logistic regression over the lexicon features.
+    """A multinomial logistic regression over the terms that tell orientations apart best.
 
-    The regression learns from human labels how much each lexicon signal
-    counts (for instance how reliable emoticons or negated words are) and
-    where the neutral class lies, instead of the fixed sign rule.
+    Labelled comments are few and words many, so only the terms with the
+    highest chi-squared statistic on the training comments are used.
     """
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="class", family="multinomial",
-                            maxIter=100, regParam=0.03, elasticNetParam=0.0)
-    return Pipeline(stages=[assemble, lr])
+    return Pipeline(stages=[
+        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_TERMS, binary=True),
+        IDF(inputCol="hashed", outputCol="weighted", minDocFreq=MIN_TERM_DOCS),
+        UnivariateFeatureSelector(featuresCol="weighted", labelCol="class", outputCol="features",
+                                  selectionMode="numTopFeatures").setFeatureType("categorical")
+        .setLabelType("categorical").setSelectionThreshold(KEPT_TERMS),
+        LogisticRegression(labelCol="class", family="multinomial", maxIter=100, regParam=0.01)])
 
 
 def label_class(label="label") -> F.Column:
@@ -211,15 +195,14 @@ def train_orientation_classifier(spark: SparkSession, tables_dir: str,
                                  out: str | None = None) -> DataFrame:
     """Train on the non-held-out labelled comments, save the model, predict the held-out ones.
 
-    Features are the lexicon's signals (:func:`lexicon_features`) of each
-    comment's newest text; a missing text has none.
+    It learns from the comments' newest texts alone; a missing text has no terms.
 
     Returns ``row_key, label, predicted`` for every held-out example.
     """
     examples = labelled_examples(feed(spark, tables_dir), _ratings(spark, tables_dir)) \
-        .withColumn("class", label_class())
-    features = lexicon_features(examples.select("row_key", "text"), read_lexicon(spark, tables_dir))
-    examples = examples.join(features, "row_key")
+        .select("row_key", "label", label_class().alias("class"), text_terms().alias("terms"))
+    shared_dir(spark)
+    examples = examples.checkpoint()
     train = examples.where(~held_out())
     test = examples.where(held_out())
     model = orientation_pipeline().fit(train)
@@ -229,10 +212,10 @@ def train_orientation_classifier(spark: SparkSession, tables_dir: str,
     return saved.transform(test).select("row_key", "label", class_label().alias("predicted"))
 
 
-def model_scorer(model: PipelineModel, lexicon: DataFrame) -> scoring.Scorer:
+def model_scorer(model: PipelineModel) -> scoring.Scorer:
     """A scorer from a trained classifier: +1 positive, -1 negative, 0 neutral."""
     def score(comments: DataFrame) -> DataFrame:
-        pred = model.transform(lexicon_features(comments.select("row_key", "text"), lexicon))
+        pred = model.transform(comments.select("row_key", text_terms().alias("terms")))
         return pred.select("row_key", (F.col("prediction") - F.lit(1.0)).cast("int").alias("score"))
     return score
 
@@ -250,11 +233,10 @@ def score_with_model(spark: SparkSession, tables_dir: str, model: str | None = N
     if path is None:
         path = model_path(spark)
         train_orientation_classifier(spark, tables_dir, path).count()
-    scorer = model_scorer(PipelineModel.load(path),
-                          scoring.prepare_lexicon(read_lexicon(spark, tables_dir)))
+    shared_dir(spark)
     lo, hi = window_bounds(start, end, tz)
-    selected = newest_where(feed(spark, tables_dir), selection(lo, hi, keyword))
-    lab = scoring.label_orientation(scoring.score_by_language(selected, scorer))
+    selected = newest_where(feed(spark, tables_dir), selection(lo, hi, keyword)).checkpoint()
+    lab = scoring.label_orientation(scoring.score_by_language(selected, model_scorer(PipelineModel.load(path))))
     dest = out or run_dir(spark, "score_with_model")
     write_counts(count_orientations(lab), f"{dest}/counts")
     return read_counts(spark, f"{dest}/counts")
