@@ -165,14 +165,28 @@ def _nearest(k: int):
     return compare
 
 
+def visited(parts: str, held: dict[int, int], probes: int, k: int) -> Column:
+    """The first ``probes`` of a query's ``parts``, and further ones until they
+    hold more than ``k`` vectors, as one may be the query itself."""
+    sizes = F.array(*[F.lit(held.get(part, 0)).cast("long") for part in range(max(held, default=0) + 1)])
+
+    def before(place: Column) -> Column:
+        return F.aggregate(F.slice(parts, F.lit(1), place), F.lit(0).cast("long"),
+                           lambda total, part: total + F.coalesce(F.get(sizes, part), F.lit(0)))
+
+    return F.filter(parts, lambda part, place: (place < probes) | (before(place) <= k))
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, sample: int = SAMPLE) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the nearest vectors found for the
     rows of ``vectors(vec_id, vector)`` that ``queries`` selects.
 
     Scores are Euclidean distances in double precision, ties go to the smaller
     id, and a row is no neighbour of its own. Vectors that are null, zero or
-    not finite take no part. Parts and their queries are compared in blocks,
-    so copies of one vector may be any number.
+    not finite take no part. A query gets ``k`` rows, or all others if there
+    are fewer; an empty table gives none. Rows that repeat an id are the same
+    vector and no neighbours of each other. Parts and their queries are compared
+    in blocks, so copies of one vector may be any number.
     """
     rows = vectors.where(usable(F.col("vector"))).select("vec_id", "vector", queries.alias("asks"))
     n = rows.count()
@@ -188,17 +202,21 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, sample: int = SAMP
     @F.pandas_udf("array<int>")
     def route(batch: pd.Series) -> pd.Series:
         order = shipped.value.order(np.stack(batch).astype(np.float64)) if len(batch) else []
-        return pd.Series([row[:shipped.value.probes].astype(np.int32) for row in order])
+        return pd.Series([row.astype(np.int32) for row in order])
 
-    routed = stored(rows.withColumn("parts", route("vector")), "routed")
+    by_likelihood = route("vector")
+    routed = stored(rows.withColumn("parts", F.when(F.col("asks"), by_likelihood).otherwise(F.slice(by_likelihood, 1, 1))),
+                    "routed")
+    held = {row["part"]: row["count"] for row in routed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
+    asking = routed.where("asks").withColumn("parts", visited("parts", held, router.probes, k))
     sizes = (routed.select(F.col("parts")[0].alias("part"), F.lit(1).alias("held"), F.lit(0).alias("asked"))
-             .union(routed.where("asks").select(F.explode("parts"), F.lit(0), F.lit(1)))
+             .union(asking.select(F.explode("parts"), F.lit(0), F.lit(1)))
              .groupBy("part").agg(F.ceil(F.sum("held") / BLOCK).cast("int").alias("blocks"),
                                   F.ceil(F.sum("asked") / BLOCK).cast("int").alias("sets")).where("blocks > 0 and sets > 0"))
     held = routed.select("vec_id", "vector", F.col("parts")[0].alias("part")).join(F.broadcast(sizes), "part").select(
         "part", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("sets") - 1)).alias("set"), "vec_id", "vector")
-    asked = routed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
+    asked = asking.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
                                         F.explode("parts").alias("part")).join(F.broadcast(sizes), "part").select(
         "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.pmod(F.xxhash64("query_id"), "sets").cast("int").alias("set"), "query_id", "query")

@@ -379,3 +379,11 @@ def test_shared_backoff_equals_counting_every_word(spark):
     spelled = [marks + w + "\x02" for w in words]
     want = [brute(w[:i], toxicity.ORDER - 1) for w in spelled for i in range(len(marks) + 1, len(w) + 1)]
     assert np.allclose(got, want)
+
+
+def test_queries_visit_parts_until_they_hold_enough(spark):
+    rows = spark.createDataFrame([([2, 0, 3, 1],), ([1, 2, 3, 0],)], "parts array<int>")
+    held = {0: 5, 1: 100, 2: 3, 3: 1}
+    got = [r[0] for r in rows.select(neighbours.visited("parts", held, probes=1, k=8)).collect()]
+    assert got == [[2, 0, 3], [1]]
+    assert rows.select(neighbours.visited("parts", held, probes=4, k=8)).first()[0] == [2, 0, 3, 1]
