@@ -9,7 +9,6 @@ vectors by exact distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
