@@ -8,8 +8,8 @@
   opinion counts kept current incrementally, and the scored comments written
   as a table partitioned by posting day.
 
-Stored tables are :class:`~avis.sources.snapshots.SnapshotTable` folders, so
-a job that stops half way never leaves a half-written table behind.
+Stored tables get one new Parquet folder per version (:mod:`avis.sources.versions`),
+so a job that stops half way leaves the version before it in place.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from avis.sources import cells as cell_store
 from avis.sources import export as text_export
 from avis.operators.scoring import prepare_lexicon
 from avis.sources.lexicon import read_lexicon
-from avis.sources.snapshots import KeyedTable, SnapshotTable
 from avis.sources.tables import newest_versions, read_table
+from avis.sources.versions import newest_version, read_version, write_version
 
 COMMENTS_SCHEMA = "row_key string, date_ms bigint, text string, lang string"
 BAD_CELLS_SCHEMA = "row_key string, qualifier string, version bigint, reason string"
@@ -37,6 +37,7 @@ EXPORT_ROWS_SCHEMA = ("row_key string, date_ms bigint, text string, lang string,
                       "source string, reason string")
 FEED_SCHEMA = ("row_key string, version bigint, date_ms bigint, text string, lang string, "
                "source string, thread_id bigint, author string, reply_to string")
+FEED_COLUMNS = [column.split()[0] for column in FEED_SCHEMA.split(", ")]
 
 
 # --- the cell export -------------------------------------------------------
@@ -59,19 +60,19 @@ def decode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_cells(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write every undecodable Comment cell (all versions) to a quarantine table.
 
-    The quarantine table at ``out`` gets a new committed version holding
-    exactly this run's findings, which are returned as read back.
+    The quarantine table at ``out`` gets a new version holding exactly this
+    run's findings, which are returned as read back.
     """
-    table = SnapshotTable(spark, out or job_dir(spark, "quarantine_bad_cells"))
-    table.commit(cell_store.bad_cells(cell_store.read_cells(spark, tables_dir)))
-    return table.read(BAD_CELLS_SCHEMA)
+    root = out or job_dir(spark, "quarantine_bad_cells")
+    write_version(cell_store.bad_cells(cell_store.read_cells(spark, tables_dir)), root)
+    return read_version(spark, root, BAD_CELLS_SCHEMA)
 
 
 def load_comments_from_cells(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Replace the canonical comments table at ``out`` with the cell export's comments."""
-    table = SnapshotTable(spark, out or job_dir(spark, "comments_from_cells"))
-    table.commit(cell_store.comments_from_cells(cell_store.read_cells(spark, tables_dir)))
-    return table.read(COMMENTS_SCHEMA)
+    root = out or job_dir(spark, "comments_from_cells")
+    write_version(cell_store.comments_from_cells(cell_store.read_cells(spark, tables_dir)), root)
+    return read_version(spark, root, COMMENTS_SCHEMA)
 
 
 def _report(spark: SparkSession, comments: DataFrame, lexicon: DataFrame, out: str,
@@ -111,11 +112,10 @@ def load_comments_from_export(spark: SparkSession, tables_dir: str, out: str | N
     # same rows without running the validation and its shuffles twice.
     shared_dir(spark)
     checked = checked.checkpoint()
-    kept = SnapshotTable(spark, f"{root}/comments")
-    rejected = SnapshotTable(spark, f"{root}/quarantine")
-    kept.commit(checked.where(F.col("reason").isNull()))
-    rejected.commit(checked.where(F.col("reason").isNotNull()))
-    return kept.read(EXPORT_ROWS_SCHEMA).unionByName(rejected.read(EXPORT_ROWS_SCHEMA))
+    write_version(checked.where(F.col("reason").isNull()), f"{root}/comments")
+    write_version(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine")
+    return read_version(spark, f"{root}/comments", EXPORT_ROWS_SCHEMA).unionByName(
+        read_version(spark, f"{root}/quarantine", EXPORT_ROWS_SCHEMA))
 
 
 def opinion_report_from_export(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -128,22 +128,23 @@ def opinion_report_from_export(spark: SparkSession, tables_dir: str, out: str |
     """
     root = out or run_dir(spark, "opinion_report_from_export")
     load_comments_from_export(spark, tables_dir, f"{root}/tables")
-    comments = SnapshotTable(spark, f"{root}/tables/comments").read(EXPORT_ROWS_SCHEMA)
+    comments = read_version(spark, f"{root}/tables/comments", EXPORT_ROWS_SCHEMA)
     return _report(spark, comments.select("row_key", "date_ms", "text", "lang"),
                    read_lexicon(spark, tables_dir), f"{root}/counts", start, end, tz, keyword)
 
 
 # --- the feed --------------------------------------------------------------
 
-def upsert_into(spark: SparkSession, target_root: str, batch: DataFrame) -> int:
-    """Merge ``batch`` (feed rows) into the stored comments table; returns the committed version.
+def upsert_into(spark: SparkSession, root: str, batch: DataFrame, number: int | None = None) -> None:
+    """Merge ``batch`` (feed rows) into the comments table stored at ``root``.
 
     The table keeps the newest version per key, so merging in any split or
     order gives the same table, merging rows again changes nothing, and an
-    older version never replaces a stored newer one. It is stored in hash
-    buckets of ``row_key``: a merge rewrites only the buckets its rows touch.
+    older version never replaces a stored newer one. Each merge writes the
+    whole table anew (as version ``number``, if given): merge large batches.
     """
-    return KeyedTable(spark, target_root).merge(batch, newest_versions, FEED_SCHEMA)
+    rows = read_version(spark, root, FEED_SCHEMA).unionByName(batch.select(*FEED_COLUMNS))
+    write_version(newest_versions(rows), root, number)
 
 
 def upsert_comments(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ def upsert_comments(spark: SparkSession, tables_dir: str, out: str | None = None
     """
     root = out or run_dir(spark, "upsert_comments")
     upsert_into(spark, root, read_table(spark, tables_dir, "blog_comments"))
-    return KeyedTable(spark, root).read(FEED_SCHEMA)
+    return read_version(spark, root, FEED_SCHEMA)
 
 
 STATE_SCHEMA = "row_key string, version bigint, orientation string"
@@ -162,54 +163,32 @@ STATE_SCHEMA = "row_key string, version bigint, orientation string"
 
 def incremental_run(spark: SparkSession, rows: DataFrame, lexicon: DataFrame, root: str,
                     upto: int | None = None, start: str = REPORT_START, end: str = REPORT_END,
-                    tz: str = REPORT_TZ, keyword: str = REPORT_KEYWORD) -> dict:
-    """One run of the incremental report over feed ``rows``; returns the committed bookkeeping.
+                    tz: str = REPORT_TZ, keyword: str = REPORT_KEYWORD) -> None:
+    """One run of the incremental report over feed ``rows``.
 
     Reads only rows whose version exceeds the stored high-water mark (and is
-    at most ``upto``, when given). Every such row is newer than anything
-    stored, so each batch key's newest version replaces the key's stored
-    state: ``(row_key, version, orientation)`` with a null orientation when
-    the comment is not selected. The counts change by the difference
-    between the batch keys' old and new contributions.
-
-    State, counts (one number per label) and the new mark are committed as
-    one version, so a run stopped before its commit is simply done again
-    from the old mark. The state is a :class:`KeyedTable`: a run reads and
-    rewrites only the hash buckets of the keys it brings.
+    at most ``upto``, when given). The state at ``<root>/state`` has one row
+    per comment, ``(row_key, version, orientation)``, with a null orientation
+    when the comment is not selected; each batch key's newest version replaces
+    the key's row. The state's version number is the new mark, so both are
+    stored in one step and a run that stopped before it is simply done again.
+    The counts file at ``<root>/report`` is the state counted by label.
     """
-    table = KeyedTable(spark, f"{root}/state")
-    meta = table.meta()
-    mark = meta.get("mark")
-    batch_rows = rows if mark is None else rows.where(F.col("version") > F.lit(mark))
+    state = f"{root}/state"
+    stored = newest_version(spark, state)
+    if stored:
+        rows = rows.where(F.col("version") > stored[0])
     if upto is not None:
-        batch_rows = batch_rows.where(F.col("version") <= F.lit(upto))
-    new_mark = batch_rows.agg(F.max("version")).first()[0]
-    if new_mark is None:
-        return meta
-    lo, hi = window_bounds(start, end, tz)
-    newest = newest_versions(batch_rows.select(*SCORING_COLUMNS))
-    scored = labelled(newest.where(selection(lo, hi, keyword)), lexicon).select("row_key", "orientation")
-    shared_dir(spark)
-    batch_state = newest.select("row_key", "version").join(scored, "row_key", "left").checkpoint()
-    old_state = table.read(STATE_SCHEMA, table.touched(batch_state))
-    replaced = old_state.join(batch_state.select("row_key"), "row_key", "left_semi")
-    delta = (batch_state.where(F.col("orientation").isNotNull())
-             .select("orientation", F.lit(1).alias("d"))
-             .unionByName(replaced.where(F.col("orientation").isNotNull())
-                          .select("orientation", F.lit(-1).alias("d"))))
-    counts = dict(meta.get("counts", {}))
-    for r in delta.groupBy("orientation").agg(F.sum("d").alias("d")).collect():
-        counts[r["orientation"]] = counts.get(r["orientation"], 0) + r["d"]
-    counts = {k: v for k, v in counts.items() if v > 0}
-    new_meta = {"mark": new_mark, "counts": counts}
-    table.merge(batch_state, newest_versions, STATE_SCHEMA, new_meta)
-    return new_meta
-
-
-def stored_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``orientation, n`` as of the incremental report's last committed run under ``root``."""
-    counts = KeyedTable(spark, f"{root}/state").meta().get("counts", {})
-    return spark.createDataFrame(sorted(counts.items()), "orientation string, n bigint")
+        rows = rows.where(F.col("version") <= upto)
+    mark = rows.agg(F.max("version")).first()[0]
+    if mark is not None:
+        lo, hi = window_bounds(start, end, tz)
+        newest = newest_versions(rows.select(*SCORING_COLUMNS))
+        scored = labelled(newest.where(selection(lo, hi, keyword)), lexicon).select("row_key", "orientation")
+        fresh = newest.select("row_key", "version").join(scored, "row_key", "left")
+        write_version(newest_versions(read_version(spark, state, STATE_SCHEMA).unionByName(fresh)), state, mark)
+    kept = read_version(spark, state, STATE_SCHEMA).where(F.col("orientation").isNotNull())
+    write_counts(count_orientations(kept), f"{root}/report")
 
 
 def incremental_opinion_report(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -217,9 +196,8 @@ def incremental_opinion_report(spark: SparkSession, tables_dir: str, out: str |
     """Keep the report's counts current run after run; returns the final counts file.
 
     To show the job at work on one stored table, the feed is consumed in
-    ``runs`` runs cut at approximate version quantiles (as if the rows had
-    arrived over time), then once more for whatever is left. The counts file
-    is written after the last run, as the opinion report writes it.
+    ``runs`` runs cut at approximate version quantiles, as if the rows had
+    arrived over time. Each run writes the counts file as the opinion report does.
     """
     root = out or run_dir(spark, "incremental_opinion_report")
     rows = feed(spark, tables_dir)
@@ -227,7 +205,6 @@ def incremental_opinion_report(spark: SparkSession, tables_dir: str, out: str |
     cuts = rows.approxQuantile("version", [i / runs for i in range(1, runs)], 0.01) if runs > 1 else []
     for cut in [int(c) for c in cuts] + [None]:
         incremental_run(spark, rows, lexicon, root, upto=cut)
-    write_counts(stored_counts(spark, root), f"{root}/report")
     return read_counts(spark, f"{root}/report")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from avis.functions.columns import DATE_LAYOUT
@@ -13,6 +13,9 @@ REPORT_START = "2017/04/09 00:00:00"
 REPORT_END = "2017/04/23 23:59:59"
 REPORT_TZ = "UTC"
 REPORT_KEYWORD = "RUE"
+# The campaign period, which the reports over many days cover.
+CAMPAIGN_START = date(2017, 3, 1)
+CAMPAIGN_END = date(2017, 5, 31)
 
 _PY_LAYOUT = DATE_LAYOUT.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d") \
     .replace("HH", "%H").replace("mm", "%M").replace("ss", "%S")

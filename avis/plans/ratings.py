@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, UnivariateFeatureSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from avis.functions.columns import ORIENTATIONS, trim_whitespace
+from avis.functions.columns import MS_PER_DAY, ORIENTATIONS, trim_whitespace
 from avis.operators import scoring
 from avis.operators.counts import count_orientations
 from avis.operators.filters import selection
@@ -91,6 +91,45 @@ def labelled_examples(rows: DataFrame, ratings: DataFrame) -> DataFrame:
     return majority.join(newest, "row_key").select("row_key", "label", "text", "lang")
 
 
+def seen_versions(ratings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each rating with the comment version that was stored when it was made.
+
+    Returns ``row_key, rater, rated_at, orientation, seen_version, text,
+    outdated``; the last three are null for a comment that was not stored yet.
+    ``outdated`` tells whether the newest text is another one.
+
+    A version's number is its time, so the version seen is the greatest one up
+    to the rating: found within the rating's day, else among the greatest of
+    the days before. A comment with very many ratings or versions is thus
+    split by day, and texts join only the versions that were seen.
+    """
+    # The stored times have no zone; they are UTC.
+    instant = F.concat(F.col("rated_at").cast("string"), F.lit(" UTC")).cast("timestamp")
+    ratings = (ratings.withColumn("rated_at", instant).groupBy("row_key", "rater", "rated_at")
+               .agg(F.first("orientation").alias("orientation")).withColumn("at", F.unix_millis("rated_at")))
+    rated = rows.select("row_key", "version", "text").join(ratings.select("row_key"), "row_key", "left_semi")
+    day = F.floor(F.col("at") / MS_PER_DAY)
+    events = ratings.select("row_key", "at", F.lit(None).cast("long").alias("version")).distinct() \
+        .unionByName(rated.select("row_key", F.col("version").alias("at"), "version").distinct()).withColumn("day", day)
+    before = Window.partitionBy("row_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("row_key", "day").agg(F.max("version").alias("last")) \
+        .select("row_key", "day", F.max("last").over(before).alias("earlier"))
+    same_day = F.max("version").over(Window.partitionBy("row_key", "day").orderBy("at"))
+    seen = (events.withColumn("same_day", same_day).where(F.col("version").isNull()).join(days, ["row_key", "day"])
+            .select("row_key", "at", F.coalesce("same_day", "earlier").alias("seen_version")))
+    texts = rated.groupBy("row_key", F.col("version").alias("seen_version")).agg(F.first("text").alias("text"))
+    newest = newest_versions(rated).select("row_key", F.col("text").alias("newest"))
+    outdated = F.when(F.col("seen_version").isNotNull(), ~F.col("text").eqNullSafe(F.col("newest")))
+    return (ratings.join(seen, ["row_key", "at"]).join(texts, ["row_key", "seen_version"], "left")
+            .join(newest, "row_key", "left")
+            .select("row_key", "rater", "rated_at", "orientation", "seen_version", "text", outdated.alias("outdated")))
+
+
+def rating_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with the text its rater saw, so that later edits don't spoil training."""
+    return seen_versions(_ratings(spark, tables_dir), feed(spark, tables_dir, ("text",)))
+
+
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rated_comments")
 

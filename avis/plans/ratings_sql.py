@@ -52,3 +52,17 @@ SELECT token, CAST(count(*) AS BIGINT) AS docs,
        CAST(count(*) FILTER (WHERE label = 'negative') AS BIGINT) AS neg_docs,
        ln((count(*) FILTER (WHERE label = 'positive') + 1) / (count(*) FILTER (WHERE label = 'negative') + 1)) AS log_odds
 FROM words GROUP BY token HAVING count(*) >= 20"""
+
+RATING_VERSIONS_SQL = """
+WITH ratings AS (SELECT DISTINCT row_key, rater, rated_at, orientation FROM rated_comments),
+versions AS (SELECT DISTINCT row_key, version, text FROM blog_comments),
+seen AS (
+  SELECT r.*, max(version) AS seen_version FROM ratings r
+  LEFT JOIN versions v ON v.row_key = r.row_key AND v.version * 1000 <= epoch_us(rated_at)
+  GROUP BY ALL),
+newest AS (SELECT row_key, arg_max(struct_pack(text := text), version) AS n FROM versions GROUP BY row_key)
+SELECT s.row_key, rater, rated_at, orientation, seen_version, v.text,
+       CASE WHEN seen_version IS NOT NULL THEN v.text IS DISTINCT FROM n.text END AS outdated
+FROM seen s LEFT JOIN versions v ON v.row_key = s.row_key AND v.version = seen_version
+LEFT JOIN newest ON newest.row_key = s.row_key
+"""

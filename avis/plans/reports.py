@@ -22,15 +22,12 @@ from avis.operators import scoring
 from avis.operators.counts import count_orientations
 from avis.operators.filters import selection
 from avis.plans.opinion import SCORING_COLUMNS, feed, labelled, labelled_comments
-from avis.plans.params import REPORT_KEYWORD, epoch_millis, window_bounds
+from avis.plans.params import CAMPAIGN_END, CAMPAIGN_START, REPORT_KEYWORD, epoch_millis, window_bounds
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_where, read_comments
 
 # Topic keywords of the campaign, matched as case-sensitive literal substrings.
 TOPIC_KEYWORDS = ("débat", "impôt", "école", "retraite", "transport", "santé", "emploi", "logement")
-# The campaign period covered by the rolling report.
-CAMPAIGN_START = date(2017, 3, 1)
-CAMPAIGN_END = date(2017, 5, 31)
 # The live debate thread.
 DEBATE_THREAD = 7
 MS_PER_DAY = 86_400_000

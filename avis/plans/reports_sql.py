@@ -199,3 +199,16 @@ SELECT r.author, a.author AS replied_to, count(*) AS replies,
        count(*) FILTER (WHERE r.orientation = 'neutral') AS neutral
 FROM labelled r JOIN comments a ON r.reply_to = a.row_key
 WHERE r.author <> a.author GROUP BY ALL"""
+
+AUTHOR_SESSIONS_SQL = """
+WITH comments AS (
+  SELECT DISTINCT ON (row_key) row_key, author, date_ms, thread_id FROM blog_comments ORDER BY row_key, version DESC),
+starts AS (
+  SELECT *, coalesce(date_ms - lag(date_ms) OVER (PARTITION BY author ORDER BY date_ms, row_key) > 1800000, true) AS first
+  FROM comments WHERE author IS NOT NULL AND date_ms IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (first) OVER (PARTITION BY author ORDER BY date_ms, row_key) AS session FROM starts)
+SELECT author, min(date_ms) AS start_ms, max(date_ms) AS end_ms, count(*) AS comments,
+       count(DISTINCT thread_id) AS threads
+FROM numbered GROUP BY author, session
+"""

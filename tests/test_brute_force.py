@@ -58,7 +58,7 @@ def test_expansion_learns_from_company(spark):
     seeds = lexicon.where("kind = 'word'").select("term", "polarity")
     blocked = lexicon.where("lang = 'fr'").select("term")
     labels = {r.term: (r.polarity, r.round)
-              for r in expansion.propagate(edges, seeds, blocked, min_support=6).collect()}
+              for r in expansion.propagate(edges, seeds, blocked, [expansion.Thresholds(min_support=6)]).collect()}
     assert labels["radieux"] == (1, 1)
     assert labels["sinistre"] == (-1, 1)
     assert "table" not in labels and "et" not in labels
@@ -70,5 +70,5 @@ def test_expansion_labels_a_long_chain(spark):
     edges = spark.createDataFrame([(f"w{a}", f"w{b}", 1) for i in range(29) for a, b in ((i, i + 1), (i + 1, i))],
                                   "word string, neighbour string, weight long")
     seeds = spark.createDataFrame([("w0", 1)], "term string, polarity int")
-    labels = {r.term: r.polarity for r in expansion.propagate(edges, seeds, seeds, min_support=1).collect()}
+    labels = {r.term: r.polarity for r in expansion.propagate(edges, seeds, seeds, [expansion.Thresholds(min_support=1)]).collect()}
     assert labels == {f"w{i}": 1 for i in range(30)}

@@ -75,6 +75,8 @@ CASES = {
     "rater_agreement": (ratings.rater_agreement_job, ratings_sql.RATER_AGREEMENT_SQL),
     "evaluate_scorer": (ratings.evaluate_scorer, ratings_sql.EVALUATE_SCORER_SQL),
     "learn_word_polarity": (ratings.learn_word_polarity, ratings_sql.LEARN_WORD_POLARITY_SQL),
+    "rating_versions": (ratings.rating_versions, ratings_sql.RATING_VERSIONS_SQL),
+    "author_sessions": (authors.author_sessions, reports_sql.AUTHOR_SESSIONS_SQL),
     "thread_depth": (threads.thread_depth, threads_sql.THREAD_DEPTH_SQL),
     "thread_subtree_opinion": (threads.thread_subtree_opinion, threads_sql.THREAD_SUBTREE_OPINION_SQL),
 }

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from avis.operators.counts import count_orientations
 from avis.operators.filters import selection
+from avis.operators.sinks import read_counts
 from avis.plans import loading
 from avis.plans.opinion import feed, labelled
 from avis.plans.params import window_bounds
 from avis.sources import cells as cell_store
 from avis.sources import export as text_export
-from avis.sources import snapshots
 from avis.sources.lexicon import read_lexicon
-from avis.sources.snapshots import KeyedTable, SnapshotTable
 from avis.sources.tables import newest_versions
+from avis.sources.versions import newest_version, read_version, write_version
 from helpers import normalized, spark_rows
 
 
@@ -27,11 +27,11 @@ def test_merge_in_any_split_and_order_equals_whole(spark, sf0001, scratch):
     root = os.path.join(scratch, "target")
     for b in (2, 0, 1):
         loading.upsert_into(spark, root, rows.where(bucket == b))
-    merged = KeyedTable(spark, root).read(loading.FEED_SCHEMA)
+    merged = read_version(spark, root, loading.FEED_SCHEMA)
     assert normalized(spark_rows(merged)) == whole
     # Merging the same rows again changes nothing.
     loading.upsert_into(spark, root, rows)
-    assert normalized(spark_rows(KeyedTable(spark, root).read(loading.FEED_SCHEMA))) == whole
+    assert normalized(spark_rows(read_version(spark, root, loading.FEED_SCHEMA))) == whole
 
 
 def test_older_version_never_replaces(spark, scratch):
@@ -41,16 +41,20 @@ def test_older_version_never_replaces(spark, scratch):
     root = os.path.join(scratch, "t")
     loading.upsert_into(spark, root, new)
     loading.upsert_into(spark, root, old)
-    assert [r.text for r in KeyedTable(spark, root).read(schema).collect()] == ["new"]
+    assert [r.text for r in read_version(spark, root, schema).collect()] == ["new"]
 
 
-def test_uncommitted_version_is_ignored(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "s"))
-    table.commit(spark.createDataFrame([(1,)], "x int"), {"mark": 1})
-    # A run that wrote its data but stopped before its commit record.
-    spark.createDataFrame([(2,)], "x int").write.parquet(os.path.join(scratch, "s", "data", "9-stopped"))
-    assert [r.x for r in table.read("x int").collect()] == [1]
-    assert table.meta() == {"mark": 1}
+def test_unfinished_version_is_ignored(spark, scratch):
+    root = os.path.join(scratch, "s")
+    assert newest_version(spark, root) is None and read_version(spark, root, "x int").count() == 0
+    write_version(spark.createDataFrame([(1,)], "x int"), root, 8)
+    # A run that wrote files but stopped before the version was complete.
+    spark.createDataFrame([(2,)], "x int").write.parquet(os.path.join(root, "9-stopped"))
+    os.remove(os.path.join(root, "9-stopped", "_SUCCESS"))
+    assert [r.x for r in read_version(spark, root, "x int").collect()] == [1]
+    write_version(read_version(spark, root, "x int").selectExpr("x + 2 AS x"), root, 10)
+    assert newest_version(spark, root)[0] == 10
+    assert [r.x for r in read_version(spark, root, "x int").collect()] == [3]
 
 
 def test_incremental_runs_equal_the_report(spark, sf001, scratch):
@@ -59,12 +63,14 @@ def test_incremental_runs_equal_the_report(spark, sf001, scratch):
     root = os.path.join(scratch, "inc")
     cuts = rows.approxQuantile("version", [0.2, 0.5, 0.8], 0.0)
     loading.incremental_run(spark, rows, lexicon, root, upto=int(cuts[0]))
-    # A run stopped before its commit: its data folder exists, its commit does not.
-    loading.incremental_run(spark, rows, lexicon, os.path.join(scratch, "elsewhere"), upto=int(cuts[1]))
+    # A run stopped while it wrote its state: files are there, but not all.
+    stopped = os.path.join(root, "state", f"{int(cuts[1])}-stopped")
+    spark.createDataFrame([("k", 1, "positive")], loading.STATE_SCHEMA).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
     for cut in [int(c) for c in cuts[1:]] + [None]:
         loading.incremental_run(spark, rows, lexicon, root, upto=cut)
     loading.incremental_run(spark, rows, lexicon, root)  # nothing new: no change
-    got = loading.stored_counts(spark, root)
+    got = read_counts(spark, os.path.join(root, "report"))
     lo, hi = window_bounds()
     want = count_orientations(labelled(newest_versions(rows).where(selection(lo, hi, "RUE")), lexicon))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -146,38 +152,3 @@ def test_cells_from_other_formats(spark, scratch):
         cells.write.format(fmt).save(path)
         back = cell_store.load_cells(spark, path, fmt)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
-
-
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    schema = loading.FEED_SCHEMA
-    rows = [(f"k{i:03d}", 1, 1, "t", "fr", None, 1, None, None) for i in range(200)]
-    root = os.path.join(scratch, "buckets")
-    table = KeyedTable(spark, root, buckets=16)
-    table.merge(spark.createDataFrame(rows, schema), newest_versions, schema)
-    first = dict(table._map())
-    assert len(first) == 16
-    table.merge(spark.createDataFrame([("k007", 2, 1, "u", "fr", None, 1, None, None)], schema),
-                newest_versions, schema)
-    second = table._map()
-    changed = [b for b in second if second[b] != first[b]]
-    assert len(changed) == 1
-    got = {r.row_key: r.text for r in table.read(schema).collect()}
-    assert len(got) == 200 and got["k007"] == "u" and got["k008"] == "t"
-
-
-def test_keyed_table_grows_with_its_rows(spark, scratch, monkeypatch):
-    monkeypatch.setattr(snapshots, "ROWS_PER_BUCKET", 1000)
-    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 250)
-    root, schema = os.path.join(scratch, "growing"), "row_key string, version long"
-
-    def rows(n: int):
-        return spark.range(n).select(F.col("id").cast("string").alias("row_key"), F.lit(n).cast("long").alias("version"))
-
-    for n in (10, 9000):
-        KeyedTable(spark, root).merge(rows(n), newest_versions, schema)
-    table = KeyedTable(spark, root)
-    assert table.buckets == 10
-    assert table.read(schema).count() == 9000
-    assert table.read(schema).where("version = 9000").count() == 9000
-    files = {r[0] for r in table.read(schema).select(F.input_file_name()).distinct().collect()}
-    assert len(files) > table.buckets
