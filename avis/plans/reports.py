@@ -218,13 +218,13 @@ def edit_opinion_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max_by(F.struct("text", "lang"), "version").alias("last"),
                  F.min("version").alias("v_first"), F.max("version").alias("v_last"))
             .where(F.col("v_first") < F.col("v_last")))
-    lexicon = scoring.prepare_lexicon(read_lexicon(spark, tables_dir))
-    first = labelled(ends.select("row_key", "first.*"), lexicon) \
-        .select("row_key", F.col("orientation").alias("first_orientation"))
-    last = labelled(ends.select("row_key", "last.*"), lexicon) \
-        .select("row_key", F.col("orientation").alias("last_orientation"))
-    return (first.join(last, "row_key").groupBy("first_orientation", "last_orientation")
-            .agg(F.count(F.lit(1)).alias("n")))
+    # Both versions are scored together, each under a key of its own.
+    both = (ends.select("row_key", F.explode(F.create_map(F.lit("first"), "first", F.lit("last"), "last")).alias("end", "row"))
+            .select(F.col("row_key").alias("comment"), "end", F.concat("end", "row_key").alias("row_key"), "row.*"))
+    return (labelled(both, read_lexicon(spark, tables_dir)).groupBy("comment")
+            .agg(*[F.max(F.when(F.col("end") == end, F.col("orientation"))).alias(f"{end}_orientation")
+                   for end in ("first", "last")])
+            .groupBy("first_orientation", "last_orientation").agg(F.count(F.lit(1)).alias("n")))
 
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
