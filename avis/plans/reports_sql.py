@@ -212,3 +212,11 @@ SELECT author, min(date_ms) AS start_ms, max(date_ms) AS end_ms, count(*) AS com
        count(DISTINCT thread_id) AS threads
 FROM numbered GROUP BY author, session
 """
+
+REPLY_LATENCY_SQL = """
+WITH prompt AS (
+  SELECT DISTINCT row_key, date_ms, reply_to FROM blog_comments WHERE version - date_ms BETWEEN 0 AND 86400000)
+SELECT DISTINCT r.row_key, r.date_ms, r.reply_to, r.date_ms - p.date_ms AS latency_ms
+FROM prompt r JOIN prompt p ON r.reply_to = p.row_key
+WHERE r.row_key <> p.row_key AND r.date_ms - p.date_ms BETWEEN 0 AND 86400000
+"""
