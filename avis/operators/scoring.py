@@ -185,7 +185,13 @@ def opinion_contexts(comments: DataFrame, lexicon: DataFrame | Lexicon,
     lex = prepare_lexicon(lexicon)
     roles = lex.side(term_roles(lex, lang, trailing, weak))
     special = toks.join(roles, toks["token"] == roles["term"]).drop("term")
+    return (in_context(special).where(F.col("polarity").isNotNull())
+            .select("row_key", "clause", "pos", "token", "polarity", "intensified",
+                    "diminished", "weight", "negated"))
+
 
+def in_context(special: DataFrame) -> DataFrame:
+    """Add ``intensified, diminished, weight, negated`` to tokens that have their :func:`term_roles`."""
     w = Window.partitionBy("row_key", "clause").orderBy("pos")
 
     def near(flag: str, lo: int, hi: int) -> Column:
@@ -199,10 +205,7 @@ def opinion_contexts(comments: DataFrame, lexicon: DataFrame | Lexicon,
     negated = (F.col("neg_av_before") | near("active_ap", -2, -1) | near("active_ap", 1, 1))
     weight = (F.when(F.col("diminished"), F.lit(1))
               .when(F.col("intensified"), F.lit(4)).otherwise(F.lit(2)))
-    return (first.withColumn("negated", negated)
-            .where(F.col("polarity").isNotNull())
-            .select("row_key", "clause", "pos", "token", "polarity", "intensified",
-                    "diminished", weight.alias("weight"), "negated"))
+    return first.withColumn("negated", negated).withColumn("weight", weight)
 
 
 def weight_intensifiers(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
@@ -237,6 +240,48 @@ def score_comments(comments: DataFrame, lexicon: DataFrame | Lexicon) -> DataFra
             .select("row_key", F.coalesce("score", F.lit(0)).cast("int").alias("score")))
 
 
+def score_in_one_pass(comments: DataFrame, lexicon: DataFrame | Lexicon, code: str = DICTIONARY_LANG) -> DataFrame:
+    """Add ``score`` as :func:`score_by_language` does with the lexicon scorer, reading ``comments`` once.
+
+    ``row_key`` must be unique. Each comment becomes one row that carries its
+    columns, a row per word and a row per piece that may be an emoticon; one
+    join with the lexicon leaves the first and the matches, and one grouping by
+    ``row_key`` puts them together again. Where ``comments`` are partitioned by
+    ``row_key``, as newest versions are, none of this shuffles them.
+    """
+    lex = prepare_lexicon(lexicon)
+    whole = F.struct(*(F.col(f"`{c}`") for c in comments.columns))
+    absent = F.lit(None).cast(comments.select(whole).schema[0].dataType)
+
+    def part(kind: str, clause: Column, tokens: Column, comment: Column = absent) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), clause.cast("int").alias("clause"), tokens.alias("tokens"),
+                        comment.alias("comment"))
+
+    # The key stands in for a token, so that a join by shuffle spreads these rows.
+    own = F.array(part("comment", F.lit(-1), F.array("row_key"), whole))
+    words = F.transform(clause_tokens(F.col("text")), lambda tokens, i: part("word", i, tokens))
+    pieces = F.array(part("emoticon", F.lit(-2), F.split("text", PIECE_BREAKS)))
+    scored = is_french("lang", code) & F.col("text").isNotNull()
+    parts = comments.select("row_key", F.explode(
+        F.when(scored, F.concat(own, words, pieces)).otherwise(own)).alias("part")).select("row_key", "part.*")
+    # As columns of their own, so that those nobody reads later are dropped here.
+    carried = {c: f"comment {c}" for c in comments.columns}
+    tokens = parts.select("row_key", "kind", "clause", *(F.col("comment")[c].alias(name) for c, name in carried.items()),
+                          F.posexplode("tokens").alias("pos", "token"))
+
+    emoticons = emoticon_entries(lex).groupBy("term").agg(F.sum("polarity").cast("int").alias("polarity"))
+    terms = lex.side(term_roles(lex).withColumn("of", F.lit("word")).unionByName(
+        emoticons.withColumn("of", F.lit("emoticon")), allowMissingColumns=True))
+    found = tokens.join(terms, (tokens["token"] == terms["term"]) & (tokens["kind"] == terms["of"]), "left").where(
+        (F.col("kind") == "comment") | F.col("term").isNotNull())
+    value = F.when(F.col("kind") == "emoticon", 2 * F.col("polarity")).otherwise(
+        F.col("polarity") * F.col("weight") * F.when(F.col("negated"), -1).otherwise(1))
+    return (in_context(found).groupBy("row_key")
+            .agg(F.coalesce(F.sum(value), F.lit(0)).cast("int").alias("comment score"),
+                 *(F.first(name, ignorenulls=True).alias(name) for name in carried.values()))
+            .select(*(F.col(name).alias(c) for c, name in carried.items()), F.col("comment score").alias("score")))
+
+
 # A scorer takes the comments to score (row_key, text, lang) and returns
 # row_key, score for any subset of them; comments it leaves out score 0.
 Scorer = Callable[[DataFrame], DataFrame]

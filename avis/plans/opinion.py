@@ -16,7 +16,7 @@ from avis.operators.counts import count_orientations, merge_counts, sort_counts
 from avis.operators.filters import filter_date_range, filter_present, matches_keyword, selection
 from avis.operators.sinks import read_counts, read_lines, write_counts
 from avis.plans.params import REPORT_END, REPORT_KEYWORD, REPORT_START, REPORT_TZ, window_bounds
-from avis.session import run_dir, shared_dir
+from avis.session import run_dir
 from avis.sources.lexicon import read_lexicon
 from avis.sources.tables import newest_versions, newest_where, read_comments, read_table
 
@@ -30,16 +30,8 @@ def feed(spark: SparkSession, tables_dir: str, columns=SCORING_COLUMNS) -> DataF
 
 
 def labelled(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Comments with ``score`` (French gate, lexicon scorer) and ``orientation``.
-
-    The comments are read three times (all rows, the French rows' words and
-    their emoticons), so they are stored once in the checkpoint folder
-    first: the feed is scanned, and its newest versions found, only once.
-    """
-    shared_dir(comments.sparkSession)
-    comments = comments.checkpoint()
-    scored = scoring.score_by_language(comments, scoring.lexicon_scorer(lexicon))
-    return scoring.label_orientation(scored)
+    """Comments (``row_key`` unique) with ``score`` (French gate, lexicon scorer) and ``orientation``."""
+    return scoring.label_orientation(scoring.score_in_one_pass(comments, lexicon))
 
 
 def labelled_comments(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from avis.operators import scoring
 from avis.sources.lexicon import load_lexicon, validate_lexicon
-from helpers import TEST_DICTIONARIES, comments, dictionary_lines
+from helpers import TEST_DICTIONARIES, assert_same_rows, comments, dictionary_lines
 
 SCORES = [
     ("s01", "bon", 2),                        # plain word
@@ -91,3 +93,21 @@ def test_validation_reasons(spark):
         ("polarity-fr.csv", 10): "malformed", ("unknown.txt", 1): "malformed"}
     words = {r.term: r.polarity for r in load_lexicon(lines).collect() if r.kind == "word"}
     assert words == {"super": 2, "bon": 1}
+
+
+@pytest.mark.parametrize("max_rows", [scoring.MAX_BROADCAST_TERMS, 0])
+def test_one_pass_gives_the_same_scores(spark, max_rows):
+    # Made-up comments of opinion words, modifiers, negators, emoticons and clause breaks, a few without text or language.
+    rng = random.Random(17)
+    parts = ["bon", "mauvais", "très", "peu", "ne", "pas", "plus", "énormément", "=]", "=[", "v_v", ".", ",\n", "mot", "n'aime"]
+    rows = [(f"k{i}", " ".join(rng.choices(parts, k=rng.randrange(12))), rng.choice(["fr", " fr ", "fr", "en", None]), i)
+            for i in range(400)] + [("null", None, "fr", None), ("empty", "", "fr", None)]
+    # Columns named like those of the scorer are carried along.
+    comments = spark.createDataFrame(rows, "row_key string, text string, lang string, clause int")
+    lexicon = scoring.prepare_lexicon(load_lexicon(dictionary_lines(spark)), max_rows)
+    want = scoring.score_by_language(comments, scoring.lexicon_scorer(lexicon))
+    got = scoring.score_in_one_pass(comments, lexicon)
+    assert got.columns == want.columns
+    assert_same_rows(got, map(tuple, want.collect()))
+    assert got.where("score != 0").count() > 100
+    assert scoring.score_in_one_pass(comments.limit(0), lexicon).count() == 0
