@@ -4,6 +4,7 @@ Plain keywords are found through an index of their first characters: texts
 are cut into overlapping fragments of two lengths, a fragment that starts a
 keyword names it as a candidate, and candidates are looked up in the text. The
 work thus grows with the texts and the matches, not with texts times keywords.
+Fragments are compared by a hash, since a text has two for each character.
 Keywords that are patterns, or shorter than the shorter fragment, are searched
 in the texts themselves, many in one pass.
 """
@@ -11,8 +12,12 @@ in the texts themselves, many in one pass.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avis.operators.filters import REGEX_META, matches_keyword
@@ -25,20 +30,56 @@ from avis.sources.tables import newest_versions, read_comments, read_table
 
 # Lengths of the fragments; a keyword is indexed by the longest that it fills.
 SHORT, LONG = 3, 8
+# Characters whose fragments are made at once.
+SLICE = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 MATCHES_SCHEMA = "keyword string, row_key string"
 
 
-def fragments(text: Column, length: int) -> Column:
-    """The distinct pieces of ``length`` characters, found in one run through the text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1))
+def hashed_fragments(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all fragments of ``texts``, and how many each text has.
+
+    At each character the short fragment comes first, then the long one, as far
+    as the text reaches.
+    """
+    sizes = np.array([len(text) for text in texts], np.int64)
+    total = int(sizes.sum())
+    characters = np.frombuffer("".join([*texts, "\0" * LONG]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    found = np.zeros((total, 2), np.uint64)
+    value = np.zeros(total, np.uint64)
+    for place in range(LONG):
+        value = value * _BASE + characters[place:place + total]
+        if place + 1 in (SHORT, LONG):
+            found[:, int(place + 1 == LONG)] = value
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(total)
+    counts = np.maximum(sizes - SHORT + 1, 0) + np.maximum(sizes - LONG + 1, 0)
+    return found[left[:, None] >= np.array([SHORT, LONG])].view(np.int64), counts
+
+
+def _with_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, fragments`` of batches of ``id, text``."""
+    for batch in batches:
+        filled = np.cumsum(pc.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+        for start, end in itertools.pairwise(cuts):
+            part = batch.slice(start, end - start)
+            hashes, counts = hashed_fragments(part.column(1).to_pylist())
+            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, pa.array(hashes))],
+                                             ["id", "fragments"])
+
+
+def fragments(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, fragments``: the hashed fragments of each row's ``text``, which is never null."""
+    return rows.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
+        _with_fragments, "id string, fragments array<long>").withColumnRenamed("id", key)
 
 
 def plain_matches(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     """``keyword, row_key`` for keywords of at least ``SHORT`` characters, taken literally."""
-    size = F.when(F.length("keyword") >= LONG, LONG).otherwise(SHORT)
-    index = broadcast_if_small(keywords.select("keyword", F.substring("keyword", F.lit(1), size).alias("fragment")))
-    pieces = texts.select("row_key", F.explode(F.concat(fragments(F.col("text"), SHORT), fragments(F.col("text"), LONG)))
-                          .alias("fragment"))
+    first = F.element_at("fragments", F.when(F.length("keyword") >= LONG, 2).otherwise(1))
+    index = broadcast_if_small(fragments(keywords, "keyword", "keyword").select("keyword", first.alias("fragment")))
+    pieces = fragments(texts, "row_key", "text").select("row_key", F.explode("fragments").alias("fragment"))
     candidates = pieces.join(index, "fragment").groupBy("row_key").agg(F.collect_set("keyword").alias("candidates"))
     found = F.filter("candidates", lambda keyword: F.contains(F.col("text"), keyword))
     return texts.join(candidates, "row_key").select(F.explode(found).alias("keyword"), "row_key")

@@ -119,6 +119,19 @@ def test_matches_equal_a_search_for_every_keyword(spark, scratch):
     assert {r.keyword for r in spark.read.parquet(os.path.join(scratch, "invalid")).collect()} == {"=(", "*a"}
 
 
+def test_fragments_are_hashed_by_their_characters_alone():
+    texts = ["gouvernement", "", "ab", "le gouvernement", "😀é^", "x😀é^"]
+    hashes, counts = matches.hashed_fragments(texts)
+    parts, seen = iter(hashes.tolist()), {}
+    for text, count in zip(texts, counts):
+        pieces = [text[i:i + n] for i in range(len(text)) for n in (matches.SHORT, matches.LONG) if i + n <= len(text)]
+        assert len(pieces) == count
+        for piece in pieces:
+            seen.setdefault(piece, set()).add(next(parts))
+    assert next(parts, None) is None and all(len(found) == 1 for found in seen.values())
+    assert len(set.union(*seen.values())) == len(seen)
+
+
 def test_learned_words_help_on_held_out_comments(spark):
     lexicon = load_lexicon(dictionary_lines(spark))
     rows = [(f"k{i}9", "bon chouette", "fr") for i in range(6)] + [(f"k{i}8", "nul moche", "fr") for i in range(3)]
