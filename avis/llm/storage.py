@@ -15,7 +15,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps neither recompute it nor depend on the executor that did.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from avis.llm import (graph, html_text, jaccard, language, line_dedup, neighbours, packing, pieces, quality, samples,
-                      sharding, toxicity)
+                      sharding, storage, toxicity)
 
 DOCS = "doc_id long, text string, lang string, _id string, _class string, block int"
 ODD = ["", None, " ", "\n\n", "one", "a  b", "tab\tand\n line ", "é́😀 ▁x", "<s> </s>", "word " * 3000, "z" * 5000,
@@ -387,3 +387,8 @@ def test_queries_visit_parts_until_they_hold_enough(spark):
     got = [r[0] for r in rows.select(neighbours.visited("parts", held, probes=1, k=8)).collect()]
     assert got == [[2, 0, 3], [1]]
     assert rows.select(neighbours.visited("parts", held, probes=4, k=8)).first()[0] == [2, 0, 3, 1]
+
+
+def test_stored_tables_are_well_compressed(spark):
+    files = storage.stored(spark.range(10).toDF("n"), "numbers").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
