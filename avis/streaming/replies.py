@@ -15,12 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from avis.functions.columns import MS_PER_DAY, dated
 
 LATENCY_SCHEMA = "row_key string, date_ms bigint, reply_to string, latency_ms bigint"
-# Parts over which the replies to one comment are dealt, each with its own
-# copy of that comment's key and date, so that no task holds them all.
-SPREAD = 8
 
 
-def reply_latencies(feed: DataFrame, spread: int = SPREAD) -> DataFrame:
+def reply_latencies(feed: DataFrame) -> DataFrame:
     """``row_key, date_ms, reply_to, latency_ms``: replies within a day of their parent.
 
     ``feed`` may be a stream or a table. Versions stored before their posting
@@ -33,14 +30,11 @@ def reply_latencies(feed: DataFrame, spread: int = SPREAD) -> DataFrame:
     posted = (feed.where(dated("date_ms") & prompt).withColumn("posted", F.timestamp_millis("date_ms"))
               .withWatermark("posted", f"{MS_PER_DAY + 1} milliseconds"))
     parents = (posted.select(F.col("row_key").alias("parent"), F.col("posted").alias("parent_posted"))
-               .dropDuplicates(["parent", "parent_posted"])
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
+               .dropDuplicates(["parent", "parent_posted"]))
     replies = (posted.where("reply_to != row_key").select("row_key", "reply_to", "posted")
-               .dropDuplicates(["row_key", "reply_to", "posted"])
-               .withColumn("reply_part", F.pmod(F.xxhash64("row_key"), F.lit(spread)).cast("int")))
+               .dropDuplicates(["row_key", "reply_to", "posted"]))
     within = F.expr("posted >= parent_posted and posted <= parent_posted + interval 24 hours")
-    pairs = replies.join(parents, (F.col("reply_to") == F.col("parent")) & (F.col("reply_part") == F.col("part"))
-                         & within)
+    pairs = replies.join(parents, (F.col("reply_to") == F.col("parent")) & within)
     date_ms = F.unix_millis("posted")
     return pairs.select("row_key", date_ms.alias("date_ms"), "reply_to",
                         (date_ms - F.unix_millis("parent_posted")).alias("latency_ms"))
